@@ -100,3 +100,11 @@ SELECT customer_id, monthly_arpu, tenure_months, p_company_churn, revenue_at_ris
 JOIN_SCORES_SQL = SCORED_CTES + """
 SELECT * FROM s
 """
+
+INGEST_SUBSCRIBERS_SQL = SCORED_CTES + """
+SELECT * FROM subs
+"""
+
+INGEST_MODEL_SCORES_SQL = SCORED_CTES + """
+SELECT * FROM sc
+"""
