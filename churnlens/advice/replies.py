@@ -32,3 +32,14 @@ def failed_replies(replies: DataFrame) -> DataFrame:
     return replies.filter(F.col("reply_text").isNull()).select("reply_id", "request_kind", "question_id",
                                                                "hotspot_type", "hotspot_value", "error",
                                                                "replied_at")
+
+
+# --- Reference SQL (DuckDB) over the raw replies table ---
+SPLIT_RECOMMENDATIONS_SQL = r"""
+WITH r AS (SELECT reply_id, string_split(reply_text, chr(10)) AS lines FROM advice_replies WHERE reply_text IS NOT NULL),
+l AS (SELECT reply_id, unnest(lines) AS line, unnest(range(len(lines))) AS line_no FROM r)
+SELECT reply_id, line_no::INTEGER AS line_no, line,
+  regexp_matches(regexp_replace(line, '^[\s\p{Z}]+', ''), '^[0-9]+\.') AS is_numbered,
+  regexp_extract_all(line, '(?s)\*\*(.*?)\*\*', 1) AS bold_spans
+FROM l
+"""
