@@ -20,7 +20,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("quoteAll", True).csv(path)
+        (writer.option("header", True).option("quoteAll", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:
@@ -39,7 +40,8 @@ def export_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
         return spark.createDataFrame([], df.schema)
     write_table(df, path, "csv", mode)
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .schema(df.schema).csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True).schema(df.schema).csv(path))
 
 
 def legacy_score_names(df: DataFrame) -> DataFrame:
