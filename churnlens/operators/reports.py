@@ -359,3 +359,8 @@ SELECT count(*)::BIGINT AS total,
   {sql_round("avg(avg_network_score)", 1)} AS avg_network_score
 FROM ({FACET_FILTER_SQL}) HAVING count(*) > 0
 """
+
+STREAM_REGION_RISK_SQL = f"""
+SELECT name, rank, customer_count, avg_churn_prob, avg_arpu, total_revenue_at_risk
+FROM ({SEGMENT_RISK_SQL}) WHERE dimension = 'region'
+"""

@@ -108,3 +108,7 @@ SELECT * FROM subs
 INGEST_MODEL_SCORES_SQL = SCORED_CTES + """
 SELECT * FROM sc
 """
+
+STREAM_SUBSCRIBER_UPSERT_SQL = SCORED_CTES + """
+SELECT customer_id, exported_at, tenure_months, monthly_arpu, days_since_last_recharge, total_revenue_ltv FROM subs
+"""
