@@ -415,7 +415,9 @@ PRIORITY_BANDS_SQL = SCORED_CTES + _BASE_CTE + _UPSELL_CTE + """
 SELECT u.customer_id, u.priority_score,
   CASE WHEN u.priority_score IS NULL THEN NULL WHEN u.priority_score > 0.5::DOUBLE THEN 'high'
        WHEN u.priority_score > 0.3::DOUBLE THEN 'medium' ELSE 'low' END AS priority_band,
-  b.revenue_at_risk, least(b.revenue_at_risk / 500.0::DOUBLE, 1.0::DOUBLE) AS risk_intensity
+  b.revenue_at_risk,
+  CASE WHEN b.revenue_at_risk IS NULL THEN NULL ELSE least(b.revenue_at_risk / 500.0::DOUBLE, 1.0::DOUBLE) END
+    AS risk_intensity
 FROM ups u JOIN base b USING (customer_id)
 """
 

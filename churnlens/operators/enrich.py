@@ -239,3 +239,8 @@ SELECT customer_id, churn_type, region, age, gender, occupation, is_metro, plan_
   {_SERVICES_SQL_COLUMNS}
 FROM subs
 """
+
+ORDINAL_ENCODE_SQL = SCORED_CTES + """
+SELECT s.customer_id, s.plan_tier, p.plan_rank::INTEGER AS plan_tier_index
+FROM subs s LEFT JOIN plan_rates p ON p.plan_tier = s.plan_tier
+"""
