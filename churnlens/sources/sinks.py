@@ -13,6 +13,14 @@ from pyspark.sql import types as T
 from churnlens.schema import LEGACY_PROB_NAMES
 
 
+# CSV layout of exports: a header, every field quoted, quotes doubled (RFC 4180), white space kept,
+# and null written as \N so that it stays apart from an empty string.
+CSV_OPTIONS = {
+    "header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
     """Write a table (parquet, csv with header, or json lines) and return its path."""
@@ -20,8 +28,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        (writer.option("header", True).option("quoteAll", True)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:
@@ -30,7 +37,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
 
 def export_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Export rows as a headed CSV folder with every field quoted; write nothing when empty.
+    """Export rows as a headed CSV folder with every field quoted (null as \\N); write nothing when empty.
 
     Returns the exported rows read back from the folder (empty when nothing
     qualified), so the export itself can be checked.
@@ -39,9 +46,12 @@ def export_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     if df.isEmpty():
         return spark.createDataFrame([], df.schema)
     write_table(df, path, "csv", mode)
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True).schema(df.schema).csv(path))
+    return read_csv(spark, path, df.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder written by ``write_table(..., 'csv')`` back with its schema."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(schema).csv(path)
 
 
 def legacy_score_names(df: DataFrame) -> DataFrame:
