@@ -56,25 +56,29 @@ def churn_type_distribution(s: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, column: str = "monthly_arpu", bins: int = 30) -> DataFrame:
     """Equal-width bins from min to max; the last bin is closed; empty bins are kept.
 
-    The min and max come in as scalar subqueries over one aggregate, so the
-    data is not joined to anything; a value's bin is checked against the edges
+    Rows are first reduced to (value, count) by a partial aggregate, and that
+    table is checkpointed, so the input is scanned once; bounds and bins are
+    then computed from it. A value's bin is checked against the edges
     themselves so that a value equal to an edge always opens the next bin.
     When min equals max the range is widened to min - 0.5 .. max + 0.5.
     """
     x = F.col(column).cast("double")
-    stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo_raw, hi_raw = stats.select("lo").scalar(), stats.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(float(bins))
-    counts = (df.select(x.alias("__x")).filter(F.col("__x").isNotNull())
-              .select(_bin_of(F.col("__x"), lo, width, bins).alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
-    spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    values = (df.select(x.alias("v")).filter(F.col("v").isNotNull())
+              .groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    stats = values.agg(F.min("v").alias("a"), F.max("v").alias("b")).select(
+        F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
+        F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi"))
+    bounds = stats.select("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("width"))
+    lo, width = bounds.select("lo").scalar(), bounds.select("width").scalar()
+    with_bounds = values.withColumns({"__lo": lo, "__w": width})
+    counts = (with_bounds.select(_bin_of(F.col("v"), F.col("__lo"), F.col("__w"), bins).alias("bin"), "n")
+              .groupBy("bin").agg(F.sum("n").alias("count")))
+    spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).withColumns(
+        {"__lo": lo, "__w": width})
     return (spine.join(counts, "bin", "left")
             .select("bin",
-                    round_even(lo + F.col("bin") * width, 1).alias("lower_edge"),
-                    round_even(lo + (F.col("bin") + 1) * width, 1).alias("upper_edge"),
+                    round_even(F.col("__lo") + F.col("bin") * F.col("__w"), 1).alias("lower_edge"),
+                    round_even(F.col("__lo") + (F.col("bin") + 1) * F.col("__w"), 1).alias("upper_edge"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
