@@ -106,10 +106,14 @@ def correlation_matrix(s: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame
     for i, a in enumerate(measures):
         for b in measures[i:]:
             xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            ma, mb = F.when(both, xa), F.when(both, xb)
             name = f"c_{len(pairs)}"
-            aggs.append(F.try_divide(F.covar_samp(ma, mb), F.stddev_samp(ma) * F.stddev_samp(mb)).alias(name))
+            if a == b:
+                # A column with itself: 1 unless constant or fewer than two values.
+                aggs.append(F.when(F.stddev_samp(xa) > 0, F.lit(1.0)).alias(name))
+            else:
+                both = xa.isNotNull() & xb.isNotNull()
+                ma, mb = F.when(both, xa), F.when(both, xb)
+                aggs.append(F.try_divide(F.covar_samp(ma, mb), F.stddev_samp(ma) * F.stddev_samp(mb)).alias(name))
             pairs.append((a, b, name))
     wide = s.agg(*aggs)
     entries = []

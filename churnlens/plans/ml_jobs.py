@@ -24,6 +24,9 @@ from churnlens.session import fresh_dir
 from churnlens.sources.sinks import write_table
 
 
+PREDICTION_COLUMNS = ("customer_id", "predicted_churn_type", "p_bundle_switch", "p_company_churn", "p_stayed")
+
+
 def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return engineer_features(subscribers(spark, base_dir), lookup(spark, base_dir, "ott_services"))
 
@@ -94,12 +97,12 @@ def run_balanced_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_train_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of the class-balanced forest."""
-    return _trained(spark, base_dir).table("test_predictions_forest").drop("churn_type")
+    return _trained(spark, base_dir).table("test_predictions_forest").select(*PREDICTION_COLUMNS)
 
 
 def run_train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of the boosted model."""
-    return _trained(spark, base_dir).table("test_predictions_boosted").drop("churn_type")
+    return _trained(spark, base_dir).table("test_predictions_boosted").select(*PREDICTION_COLUMNS)
 
 
 def run_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
