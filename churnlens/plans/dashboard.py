@@ -11,6 +11,7 @@ partitioned.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,18 +59,27 @@ def report_sections(s: DataFrame, p: DataFrame, catalog: DataFrame, calendar: Da
 
 
 def write_reports(spark: SparkSession, subscribers: DataFrame, scores: DataFrame, catalog: DataFrame,
-                  calendar: DataFrame, out_dir: str) -> DataFrame:
-    """Write every report section under out_dir and return (report, section, path, rows)."""
+                  calendar: DataFrame, out_dir: str, parallel_sections: int = 4) -> DataFrame:
+    """Write every report section under out_dir and return (report, section, path).
+
+    Sections are independent Spark jobs over the written scored table; a few
+    run at a time so that small summary jobs do not leave executors idle.
+    """
     s_path = write_table(join_scores(subscribers, scores), f"{out_dir}/_scored")
     p_path = write_table(customer_value(scores), f"{out_dir}/_valued_scores")
     s, p = spark.read.parquet(s_path), spark.read.parquet(p_path)
-    index = []
-    for (report, section), (df, customer_level) in report_sections(s, p, catalog, calendar).items():
+    sections = report_sections(s, p, catalog, calendar)
+
+    def write(item):
+        (report, section), (df, customer_level) = item
         path = f"{out_dir}/{report}/{section}"
         write_table(df if customer_level else df.coalesce(1), path, "json")
         _write_schema(spark, df.schema, path)
-        index.append((report, section, path, spark.read.schema(df.schema).json(path).count()))
-    return spark.createDataFrame(index, "report string, section string, path string, rows long")
+        return report, section, path
+
+    with ThreadPoolExecutor(max_workers=parallel_sections) as pool:
+        index = list(pool.map(write, sections.items()))
+    return spark.createDataFrame(index, "report string, section string, path string")
 
 
 def _write_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:

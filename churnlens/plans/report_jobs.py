@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import campaigns as C
+from churnlens.operators import cohorts as CO
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.operators import segmentation as SG
@@ -195,3 +196,11 @@ def run_priority_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_suggest_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
     from churnlens.plans.inputs import subscribers
     return C.suggest_upgrade(subscribers(spark, base_dir), lookup(spark, base_dir, "bundle_catalog"))
+
+
+def run_churn_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.churn_by_tenure_band(scored(spark, base_dir))
+
+
+def run_offer_response_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.offer_response_rates(scored(spark, base_dir))

@@ -7,10 +7,8 @@ an existing table; replacing one is the caller's explicit choice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.schema import LEGACY_PROB_NAMES
 
 
 # CSV layout of exports: a header, every field quoted, quotes doubled (RFC 4180), white space kept,
@@ -52,21 +50,3 @@ def export_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_table(..., 'csv')`` back with its schema."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(schema).csv(path)
-
-
-def legacy_score_names(df: DataFrame) -> DataFrame:
-    """Rename probability columns to the class-named form older consumers read."""
-    back = {new: old for old, new in LEGACY_PROB_NAMES.items() if new in df.columns}
-    return df.withColumnsRenamed(back)
-
-
-def read_json_section(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def nested_to_json(df: DataFrame, name: str = "document") -> DataFrame:
-    """Collapse a small table into one JSON array value (for single-document consumers)."""
-    return df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias(name))

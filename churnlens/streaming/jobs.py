@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.advice.prompts import first_copies, question_rows, with_question_prompt
@@ -118,7 +118,6 @@ def stream_region_risk(spark: SparkSession, source: str, subscribers: DataFrame,
 
 def region_risk_table(spark: SparkSession, snapshots: str) -> DataFrame:
     """The latest region snapshot as ranked, rounded region rows."""
-    from pyspark.sql import Window
     snaps = read_batches(spark, snapshots)
     latest = snaps.agg(F.max("batch_id").alias("b")).select("b").scalar()
     rows = snaps.filter(F.col("batch_id") == latest)

@@ -6,6 +6,7 @@ from churnlens.advice import prompts as AP
 from churnlens.advice import replies as AR
 from churnlens.ml import metrics as MT
 from churnlens.operators import campaigns as C
+from churnlens.operators import cohorts as CO
 from churnlens.operators import enrich as EN
 from churnlens.operators import quality as Q
 from churnlens.operators import reports as R
@@ -56,6 +57,8 @@ CASES = [
     (SJ.run_stream_region_risk, R.STREAM_REGION_RISK_SQL),
     (MJ.run_classification_report, MT.CLASSIFICATION_REPORT_SQL), (MJ.run_macro_f1, MT.MACRO_F1_SQL),
     (MJ.run_ordinal_encode, EN.ORDINAL_ENCODE_SQL),
+    (J.run_churn_by_tenure_band, CO.CHURN_BY_TENURE_BAND_SQL),
+    (J.run_offer_response_rates, CO.OFFER_RESPONSE_RATES_SQL),
 ]
 
 # Service flags are checked by name, since their column order follows the service table's rows.
