@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from churnlens.operators.sampling import hash_order
 from churnlens.schema import CHURN_CLASSES
 
-BUCKETS = 4096
+# Hash buckets per class; only one bucket per class is ranked row by row.
+BUCKETS = 1 << 16
 
 
 def stratified_split(df: DataFrame, label: str = "churn_type", test_share: float = 0.2, seed: int = 42,
