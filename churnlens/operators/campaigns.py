@@ -114,10 +114,16 @@ def top_retention_targets(eligible: DataFrame, k: int = 50) -> DataFrame:
 
 def retention_plot_sample(eligible: DataFrame, max_rows: int = 5000) -> DataFrame:
     """Every ceil(n / max_rows)-th eligible row in customer_id order (all rows when n <= max_rows)."""
-    n = eligible.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    return stride_sample(eligible, max_rows, "customer_id")
+
+
+def stride_sample(df: DataFrame, max_rows: int = 5000, order: str = "customer_id") -> DataFrame:
+    """All rows when n <= max_rows, else the rows whose 0-based position in ``order`` is a multiple of
+    ceil(n / max_rows); positions are computed in parallel (see ``global_row_number``)."""
+    n = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     step = F.greatest(F.ceil(n / F.lit(float(max_rows))), F.lit(1))
-    numbered = global_row_number(eligible, "customer_id", "__row")
-    return numbered.filter(F.pmod(F.col("__row"), step) == 0).select(*eligible.columns)
+    numbered = global_row_number(df, order, "__row")
+    return numbered.filter(F.pmod(F.col("__row"), step) == 0).select(*df.columns)
 
 
 def suggest_upgrade(subscribers: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def attach_probability(df: DataFrame, scores: DataFrame, column: str = "p_compan
     return df.join(scores.select("customer_id", column), "customer_id", "left")
 
 
+def with_global_stats(df: DataFrame, aggs: dict) -> DataFrame:
+    """Put table-wide scalars (name -> aggregate column) on every row as scalar subqueries.
+
+    The aggregate is one row, evaluated once and inlined, so no join with the
+    rows is needed.
+    """
+    stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
+    return df.withColumns({name: stats.select(name).scalar() for name in aggs})
+
+
 def with_churn_prob(p: DataFrame) -> DataFrame:
     """churn_prob = P(company churn), 0 when the class is absent."""
     return p.withColumn("churn_prob", F.coalesce(F.col("p_company_churn"), F.lit(0.0)))

@@ -87,6 +87,16 @@ def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -
     return conform(raw, schema, name, optional)
 
 
+def read_subscribers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The raw subscriber export (parquet, or headed csv/json where an empty field is null)."""
+    return read_path(spark, path, "subscribers", fmt)
+
+
+def read_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A scoring run's output; class-named probability columns are accepted."""
+    return read_path(spark, path, "model_scores", fmt)
+
+
 def _csv_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
     """Declared types for the columns the CSV header names (legacy names included)."""
     header = spark.read.option("header", True).csv(path).columns

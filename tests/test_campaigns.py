@@ -92,3 +92,15 @@ def test_facet_filter_rules(spark):
     assert [r[0] for r in facet_filter(rows, region=["A"]).collect()] == ["1"]
     assert facet_filter(rows, region=["A", "A "], plan_tier=["p"]).count() == 1
     assert facet_filter(rows, region=["A", "A "]).filter(F.col("customer_id") == "3").count() == 1
+
+
+def test_global_stats_and_calendar(spark, small_dir):
+    from churnlens.operators.scored import with_global_stats
+    from churnlens.operators.seasonality import attach_calendar
+    df = spark.createDataFrame([(1, 2.0), (13, 4.0), (11, None)], "signup_month int, x double")
+    out = with_global_stats(df, {"mx": F.max("x"), "n": F.count(F.lit(1))}).collect()
+    assert all(r["mx"] == 4.0 and r["n"] == 3 for r in out)
+    cal = attach_calendar(df, read_table(spark, small_dir, "season_calendar"))
+    rows = {r["signup_month"]: r for r in cal.collect()}
+    assert rows[11]["month_name"] == "November" and rows[11]["quarter"] == "Q4"
+    assert rows[13]["month_name"] is None and rows[13]["event_label"] == ""
