@@ -69,3 +69,22 @@ def test_subscriber_upsert_equals_ingest(spark, odd_dir):
     want = subscribers(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_region_risk_restart_counts_each_subscriber_once(spark, odd_dir):
+    from churnlens.operators.reports import segment_risk
+    run = tempfile.mkdtemp(prefix="stream-rr-")
+    scores = read_table(spark, odd_dir, "model_scores")
+    subs = subscribers(spark, odd_dir)
+    _write_parts(scores, f"{run}/src", "scored_at", 2, 0)
+    S.stream_region_risk(spark, f"{run}/src", subs, f"{run}/out", f"{run}/ck", glob="part-*.parquet",
+                         max_files_per_trigger=1)
+    # Re-deliver the whole table after the restart: repeated ids must not count twice.
+    _write_parts(scores, f"{run}/src", "scored_at", 2, 2)
+    snaps = S.stream_region_risk(spark, f"{run}/src", subs, f"{run}/out", f"{run}/ck", glob="part-*.parquet",
+                                 max_files_per_trigger=1)
+    got = S.region_risk_table(spark, snaps)
+    want = (segment_risk(scored(spark, odd_dir)).filter(F.col("dimension") == "region")
+            .select("name", "rank", "customer_count", "avg_churn_prob", "avg_arpu", "total_revenue_at_risk"))
+    assert sorted(map(tuple, got.select("name", "customer_count", "total_revenue_at_risk").collect())) == \
+        sorted(map(tuple, want.select("name", "customer_count", "total_revenue_at_risk").collect()))
