@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from churnlens.advice import generate as G
 from churnlens.advice import prompts as P
 from churnlens.advice import replies as RP
-from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.plans.inputs import lookup, scored
 from churnlens.session import fresh_dir
@@ -21,10 +20,7 @@ from churnlens.sources.tables import read_table
 
 
 def hotspot_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scored(spark, base_dir)
-    calendar = lookup(spark, base_dir, "season_calendar")
-    return P.hotspot_stats(R.top_regions(s), R.segment_risk(s), SE.monthly_seasonality(s, calendar),
-                           SE.quarterly_seasonality(s, calendar))
+    return P.hotspot_stats_from_scored(scored(spark, base_dir), lookup(spark, base_dir, "season_calendar"))
 
 
 def run_hotspot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
