@@ -96,33 +96,35 @@ def churn_rate_by(s: DataFrame, dim: str = "contract_type") -> DataFrame:
 
 
 def correlation_matrix(s: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
-    """Pairwise-complete Pearson correlations as a long table, one aggregate pass for all pairs.
-
-    Each pair masks the rows where either value is null; a constant column or
-    fewer than two rows gives null instead of an error.
+    """Pairwise-complete Pearson correlations as a long table, one scan for all pairs.
+
+    Each row emits one (pair, x, y) entry per measure pair, keeping only the
+    pairs where both values are present, and the entries are grouped by pair.
+    The aggregate carries a few moments per group, so it stays inside
+    whole-stage code generation and its partial buffers (one per pair and
+    partition) are all that crosses the shuffle; a single aggregate over
+    every pair at once would exceed the code generator's field limit and run
+    interpreted. A constant column or fewer than two rows gives null.
     """
     measures = list(measures)
-    aggs, pairs = [], []
-    for i, a in enumerate(measures):
-        for b in measures[i:]:
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            name = f"c_{len(pairs)}"
-            if a == b:
-                # A column with itself: 1 unless constant or fewer than two values.
-                aggs.append(F.when(F.stddev_samp(xa) > 0, F.lit(1.0)).alias(name))
-            else:
-                both = xa.isNotNull() & xb.isNotNull()
-                ma, mb = F.when(both, xa), F.when(both, xb)
-                aggs.append(F.try_divide(F.covar_samp(ma, mb), F.stddev_samp(ma) * F.stddev_samp(mb)).alias(name))
-            pairs.append((a, b, name))
-    wide = s.agg(*aggs)
-    entries = []
-    for a, b, name in pairs:
-        entries.append(f"'{a}', '{b}', `{name}`")
-        if a != b:
-            entries.append(f"'{b}', '{a}', `{name}`")
-    long = wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (feature_x, feature_y, correlation)")
-    return long.withColumn("correlation", round_even(F.col("correlation"), 3))
+    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i:]]
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)])
+    stats = (s.select(F.inline(entries))
+             .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+             .groupBy("pair")
+             .agg(F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"),
+                  F.stddev_samp("y").alias("sy")))
+    cells = [(a, b, k) for k, (a, b) in enumerate(pairs)] + [(b, a, k) for k, (a, b) in enumerate(pairs) if a != b]
+    spine = s.sparkSession.createDataFrame(cells, "feature_x string, feature_y string, pair int")
+    diagonal = F.col("feature_x") == F.col("feature_y")
+    # A column with itself: 1 unless constant or fewer than two values.
+    corr = F.when(diagonal, F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
+        F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    # The stats hold at most one row per pair, so broadcasting them is bounded.
+    return (spine.join(F.broadcast(stats), "pair", "left")
+            .select("feature_x", "feature_y", round_even(corr, 3).alias("correlation")))
 
 
 def top_regions(s: DataFrame, k: int = 10) -> DataFrame:
