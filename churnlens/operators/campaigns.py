@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import exact_sum, round_even
 from churnlens.functions.text import priority_band, risk_intensity
+from churnlens.operators.lookup import join_lookup
 from churnlens.operators.sampling import global_row_number
 from churnlens.operators.scored import SCORED_CTES, sql_round, with_churn_prob
 
@@ -128,19 +129,23 @@ def stride_sample(df: DataFrame, max_rows: int = 5000, order: str = "customer_id
 
 def suggest_upgrade(subscribers: DataFrame, catalog: DataFrame) -> DataFrame:
     """One-hop upgrade per subscriber; an unknown or null bundle suggests itself at cost 0."""
+    return with_upgrade_path(subscribers.select("customer_id", "bundle_name"), catalog)
+
+
+def with_upgrade_path(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add suggested_bundle and suggested_cost to rows carrying bundle_name (a catalogue lookup)."""
     paths = catalog.select("bundle_name", F.col("suggested_bundle").alias("__next"),
                            F.col("suggested_cost").alias("__cost"))
-    return subscribers.join(paths, "bundle_name", "left").select(
-        "customer_id", "bundle_name",
+    return join_lookup(df, paths, "bundle_name").select(
+        *df.columns,
         F.when(F.col("__next").isNotNull(), F.col("__next")).otherwise(F.col("bundle_name")).alias("suggested_bundle"),
         F.coalesce(F.col("__cost"), F.lit(0)).cast("int").alias("suggested_cost"))
 
 
 def upsell_scores(s: DataFrame, catalog: DataFrame, weights=(0.6, 0.2, 0.2), delta_cap: float = 500.0) -> DataFrame:
     """Upgrade suggestion, ARPU gain and priority score per scored subscriber."""
-    suggested = suggest_upgrade(s.select("customer_id", "bundle_name"), catalog)
-    base = s.select("customer_id", "monthly_arpu", "monthly_bundle_cost", "p_bundle_switch",
-                    "p_company_churn", "clv").join(suggested, "customer_id")
+    base = with_upgrade_path(s.select("customer_id", "bundle_name", "monthly_arpu", "monthly_bundle_cost",
+                                      "p_bundle_switch", "p_company_churn", "clv"), catalog)
     delta = F.when(F.col("monthly_bundle_cost").isNull(), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0), F.col("suggested_cost") - F.col("monthly_bundle_cost")).cast("double"))
     w_switch, w_stay, w_gain = weights
@@ -214,19 +219,37 @@ def top_upsell_targets(eligible: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *eligible.columns)
 
 
+def bundle_moves(scores: DataFrame) -> DataFrame:
+    """Subscribers per (bundle_name, suggested_bundle), self-moves and nulls included.
+
+    One partial aggregate over the scored rows; the result has at most one row
+    per catalogue move, so flows and flow-chart nodes are derived from it
+    without scanning the subscribers again.
+    """
+    return scores.groupBy("bundle_name", "suggested_bundle").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def migration_flows(scores: DataFrame) -> DataFrame:
     """Subscribers per (current, suggested) bundle move, self-moves excluded, ranked by size."""
-    pairs = (scores.filter(F.col("bundle_name").isNotNull() & F.col("suggested_bundle").isNotNull()
-                           & (F.col("bundle_name") != F.col("suggested_bundle")))
-             .groupBy("bundle_name", "suggested_bundle").agg(F.count(F.lit(1)).alias("customers")))
+    return flows_of_moves(bundle_moves(scores))
+
+
+def flows_of_moves(moves: DataFrame) -> DataFrame:
+    pairs = moves.filter(F.col("bundle_name").isNotNull() & F.col("suggested_bundle").isNotNull()
+                         & (F.col("bundle_name") != F.col("suggested_bundle")))
     rank = F.row_number().over(Window.orderBy(F.col("customers").desc(), "bundle_name", "suggested_bundle"))
-    return pairs.select("bundle_name", "suggested_bundle", "customers", rank.cast("int").alias("rank"))
+    return pairs.select("bundle_name", "suggested_bundle", F.col("customers").cast("long"),
+                        rank.cast("int").alias("rank"))
 
 
 def flow_nodes(scores: DataFrame) -> DataFrame:
     """Flow-chart nodes: sorted current bundles from 0, then sorted suggested bundles."""
-    sources = scores.select(F.col("bundle_name").alias("bundle")).filter(F.col("bundle").isNotNull()).distinct()
-    targets = (scores.select(F.col("suggested_bundle").alias("bundle"))
+    return nodes_of_moves(bundle_moves(scores))
+
+
+def nodes_of_moves(moves: DataFrame) -> DataFrame:
+    sources = moves.select(F.col("bundle_name").alias("bundle")).filter(F.col("bundle").isNotNull()).distinct()
+    targets = (moves.select(F.col("suggested_bundle").alias("bundle"))
                .filter(F.col("bundle").isNotNull()).distinct())
     nodes = (sources.select(F.lit(0).alias("__side"), "bundle")
              .unionByName(targets.select(F.lit(1).alias("__side"), "bundle")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import round_even
 from churnlens.functions.text import token_list
+from churnlens.operators.lookup import join_lookup
 from churnlens.operators.scored import SCORED_CTES, sql_round
 
 # Largest service catalogue turned into columns; a longer one is an input error.
@@ -21,7 +22,7 @@ MAX_SERVICES = 1000
 def flag_metro(subscribers: DataFrame, regions: DataFrame) -> DataFrame:
     """is_metro from the exact-match region lookup; 0 when unknown or null."""
     lookup = regions.select("region", F.col("is_metro").alias("__metro"))
-    return subscribers.select("customer_id", "region").join(lookup, "region", "left").select(
+    return join_lookup(subscribers.select("customer_id", "region"), lookup, "region").select(
         "customer_id", "region", F.coalesce(F.col("__metro"), F.lit(0)).cast("int").alias("is_metro"))
 
 
@@ -45,10 +46,10 @@ def usage_metrics(subscribers: DataFrame) -> DataFrame:
 
 def with_rate_card(subscribers: DataFrame, plans: DataFrame, contracts: DataFrame, bundles: DataFrame) -> DataFrame:
     """Attach contract months and risk, plan rank and base cost, and bundle add-on cost by exact key."""
-    return (subscribers
-            .join(contracts.select("contract_type", "contract_months", "contract_risk"), "contract_type", "left")
-            .join(plans.select("plan_tier", "plan_rank", "base_cost"), "plan_tier", "left")
-            .join(bundles.select("bundle_name", "addon_cost"), "bundle_name", "left"))
+    joined = join_lookup(subscribers, contracts.select("contract_type", "contract_months", "contract_risk"),
+                         "contract_type")
+    joined = join_lookup(joined, plans.select("plan_tier", "plan_rank", "base_cost"), "plan_tier")
+    return join_lookup(joined, bundles.select("bundle_name", "addon_cost"), "bundle_name")
 
 
 def apply_rate_card(subscribers: DataFrame, plans: DataFrame, contracts: DataFrame, bundles: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def apply_rate_card(subscribers: DataFrame, plans: DataFrame, contracts: DataFra
 def monthly_billing(subscribers: DataFrame, plans: DataFrame, adjustment: str | None = None) -> DataFrame:
     """ARPU = clip(plan base + max(bundle cost, 0) + adjustment, 50, 2500), and lifetime revenue."""
     adj = F.col(adjustment) if adjustment else F.lit(0)
-    joined = subscribers.join(plans.select("plan_tier", "base_cost"), "plan_tier", "left")
+    joined = join_lookup(subscribers, plans.select("plan_tier", "base_cost"), "plan_tier")
     raw = (F.col("base_cost") + F.greatest(F.col("monthly_bundle_cost"), F.lit(0)) + adj).cast("double")
     clipped = F.when(raw.isNull() | F.col("monthly_bundle_cost").isNull(), F.lit(None).cast("double")) \
         .otherwise(F.least(F.greatest(raw, F.lit(50.0)), F.lit(2500.0)))
@@ -96,11 +97,10 @@ def scorecard_logit(noise: str | None = None):
 def scorecard_probability(subscribers: DataFrame, plans: DataFrame, contracts: DataFrame,
                           calendar: DataFrame, noise: str | None = None) -> DataFrame:
     """Seasonally scaled logistic churn probability from the scorecard, 4 places."""
-    joined = (subscribers
-              .join(contracts.select("contract_type", "contract_risk"), "contract_type", "left")
-              .join(plans.select("plan_tier", "plan_rank"), "plan_tier", "left")
-              .join(calendar.select(F.col("month").alias("signup_month"), F.col("churn_multiplier")),
-                    "signup_month", "left"))
+    joined = join_lookup(subscribers, contracts.select("contract_type", "contract_risk"), "contract_type")
+    joined = join_lookup(joined, plans.select("plan_tier", "plan_rank"), "plan_tier")
+    joined = join_lookup(joined, calendar.select(F.col("month").alias("signup_month"), F.col("churn_multiplier")),
+                         "signup_month")
     multiplier = F.coalesce(F.col("churn_multiplier"), F.lit(1.0))
     logit = scorecard_logit(noise)
     return joined.select("customer_id", logit.alias("logit"), multiplier.alias("multiplier")).withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numeric import round_even
 from churnlens.functions.text import token_count
 from churnlens.operators.enrich import usage_ratio
+from churnlens.operators.lookup import join_lookup
 from churnlens.operators.scored import SCORED_CTES, sql_round
 from churnlens.schema import SUBSCRIBERS
 
@@ -68,11 +69,10 @@ def audit_derived_columns(subscribers: DataFrame, regions: DataFrame, contracts:
     Checks are evaluated together per row and exploded into failures; a check
     whose operands include a null is skipped.
     """
-    j = (subscribers
-         .join(regions.select("region", F.col("is_metro").alias("__metro")), "region", "left")
-         .join(contracts.select("contract_type", F.col("contract_months").alias("__months")), "contract_type", "left")
-         .join(calendar.select(F.col("month").alias("signup_month"), F.col("churn_multiplier").alias("__mult")),
-               "signup_month", "left"))
+    j = join_lookup(subscribers, regions.select("region", F.col("is_metro").alias("__metro")), "region")
+    j = join_lookup(j, contracts.select("contract_type", F.col("contract_months").alias("__months")), "contract_type")
+    j = join_lookup(j, calendar.select(F.col("month").alias("signup_month"), F.col("churn_multiplier").alias("__mult")),
+                    "signup_month")
     ratio = usage_ratio()
     checks = {
         "is_metro": F.col("is_metro") != F.col("__metro"),

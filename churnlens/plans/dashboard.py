@@ -31,8 +31,9 @@ REPORTS = ("overview", "explorer", "segmentation", "segment_risk", "retention",
 def report_sections(s: DataFrame, p: DataFrame, catalog: DataFrame, calendar: DataFrame) -> dict:
     """(report, section) -> (DataFrame, is_customer_level) for every report section."""
     ups = C.upsell_scores(s, catalog)
-    flows = C.migration_flows(ups)
-    nodes = C.flow_nodes(ups)
+    moves = C.bundle_moves(ups)
+    flows = C.flows_of_moves(moves)
+    nodes = C.nodes_of_moves(moves)
     monthly = SE.monthly_seasonality(s, calendar)
     return {
         ("overview", "kpis"): (R.overview_kpis(s), False),

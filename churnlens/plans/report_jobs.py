@@ -181,8 +181,8 @@ def run_flow_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_flow_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    scores = run_upsell_scores(spark, base_dir)
-    return C.flow_links(C.migration_flows(scores), C.flow_nodes(scores))
+    moves = C.bundle_moves(run_upsell_scores(spark, base_dir))
+    return C.flow_links(C.flows_of_moves(moves), C.nodes_of_moves(moves))
 
 
 def run_flow_shares(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,9 +44,18 @@ def test_retention_edges_are_exact(spark):
          ("d", None, None, None, None, None)],
         "customer_id string, monthly_arpu double, clv double, churn_prob double, revenue_at_risk double, "
         "tenure_months int")
+    rows = base.collect()
     grid = {(r["cost"], r["threshold"]): r["count"] for r in C.retention_scenarios(base).collect()}
+    assert len(grid) == 850
+    # Every setting against the rule evaluated row by row.
     for (cost, threshold), n in grid.items():
-        assert n == C.retention_eligible(base, cost, threshold).count(), (cost, threshold)
+        want = sum(1 for r in rows if r["churn_prob"] is not None and r["clv"] is not None
+                   and r["churn_prob"] >= threshold and r["churn_prob"] * r["clv"] > cost)
+        assert n == want, (cost, threshold)
+    # The settings around the boundary rows against the single-setting operator.
+    for cost in (200.0, 300.0, 400.0, 500.0, 600.0):
+        for threshold in (0.25, 0.3, 0.5, 0.55):
+            assert grid[(cost, threshold)] == C.retention_eligible(base, cost, threshold).count(), (cost, threshold)
 
 
 def test_upsell_grid_rows_equal_single_kpis(spark, small_dir):

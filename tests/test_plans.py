@@ -48,3 +48,18 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
     formatted = _formatted(spark, J.run_join_scores(spark, small_dir))
     assert "WindowGroupLimit" in formatted and "Partial" in formatted
+
+
+@pytest.mark.parametrize("job", [J.run_upsell_scores, J.run_flow_links, J.run_top_upsell_targets])
+def test_each_raw_table_is_scanned_once(spark, small_dir, job):
+    import contextlib
+    import io
+    df = job(spark, small_dir)
+    df.collect()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    final = buffer.getvalue().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line]
+    for table in ("subscribers.parquet", "model_scores.parquet"):
+        assert sum(table in line for line in scans) == 1, table
