@@ -60,10 +60,10 @@ def report_sections(s: DataFrame, p: DataFrame, catalog: DataFrame, calendar: Da
 
 
 def write_reports(spark: SparkSession, subscribers: DataFrame, scores: DataFrame, catalog: DataFrame,
-                  calendar: DataFrame, out_dir: str, parallel_sections: int = 4) -> DataFrame:
+                  calendar: DataFrame, out_dir: str, parallel_sections: int = 8) -> DataFrame:
     """Write every report section under out_dir and return (report, section, path).
 
-    Sections are independent Spark jobs over the written scored table; a few
+    Sections are independent Spark jobs over the written scored table; several
     run at a time so that small summary jobs do not leave executors idle.
     """
     s_path = write_table(join_scores(subscribers, scores), f"{out_dir}/_scored")

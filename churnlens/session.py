@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 def local_session(cores: int = 8, app: str = "churnlens", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A local session configured the way the library expects: UTC, AQE on, UI off."""
+    """A local session configured the way the library expects: UTC, AQE on, UI off.
+
+    Streaming state (one key per subscriber in the running region totals) is
+    kept in RocksDB, on disk and off the JVM heap, as it should be on a cluster.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -24,6 +28,8 @@ def local_session(cores: int = 8, app: str = "churnlens", shuffle_partitions: in
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
