@@ -26,3 +26,13 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
     """df joined with a lookup table, broadcasting the lookup when its size is within the bound."""
     side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
     return df.join(side, on, how)
+
+
+def constant_table(spark, columns: list[str], rows: list[tuple]) -> DataFrame:
+    """A small fixed table (spines of known keys) built from literals inside the JVM plan.
+
+    Unlike a table made from local Python rows, it needs no Python worker to
+    scan, so plans that use it stay free of Python.
+    """
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(columns, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import churned, exact_sum, round_even
+from churnlens.operators.lookup import constant_table
 from churnlens.operators.scored import SCORED_CTES, sql_round
 
 CHURN_COMPANY, CHURN_SWITCH = "Company_Churn", "Bundle_Switch"
@@ -117,7 +118,7 @@ def correlation_matrix(s: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame
              .agg(F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"),
                   F.stddev_samp("y").alias("sy")))
     cells = [(a, b, k) for k, (a, b) in enumerate(pairs)] + [(b, a, k) for k, (a, b) in enumerate(pairs) if a != b]
-    spine = s.sparkSession.createDataFrame(cells, "feature_x string, feature_y string, pair int")
+    spine = constant_table(s.sparkSession, ["feature_x", "feature_y", "pair"], cells)
     diagonal = F.col("feature_x") == F.col("feature_y")
     # A column with itself: 1 unless constant or fewer than two values.
     corr = F.when(diagonal, F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
