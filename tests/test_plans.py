@@ -5,7 +5,9 @@ import pytest
 from churnlens.plans import report_jobs as J
 from churnlens.plans import rule_jobs as RJ
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+# Plan nodes that run Python on the executors, or scan rows made in Python.
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF",
+                "ExistingRDD")
 
 
 def _plan(df) -> str:
@@ -23,7 +25,8 @@ def _formatted(spark, df) -> str:
 
 @pytest.mark.parametrize("job", [J.run_top_regions, J.run_segment_risk, J.run_insight_context,
                                  J.run_retention_scenarios, J.run_upsell_scenarios, J.run_monthly_seasonality,
-                                 RJ.run_scorecard_probability, RJ.run_audit_derived_columns, J.run_flow_shares])
+                                 RJ.run_scorecard_probability, RJ.run_audit_derived_columns, J.run_flow_shares,
+                                 J.run_correlation_matrix, J.run_quadrant_summary])
 def test_no_python_in_report_plans(spark, small_dir, job):
     df = job(spark, small_dir)
     text = _plan(df)
