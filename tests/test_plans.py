@@ -66,3 +66,45 @@ def test_each_raw_table_is_scanned_once(spark, small_dir, job):
     scans = [line for line in final.splitlines() if "FileScan" in line]
     for table in ("subscribers.parquet", "model_scores.parquet"):
         assert sum(table in line for line in scans) == 1, table
+
+
+def _unpartitioned_windows(plan_text: str) -> list[str]:
+    """Window nodes without partition keys: they print two bracketed lists instead of three."""
+    found = []
+    for line in plan_text.splitlines():
+        node = line.split("Window [", 1)
+        if len(node) < 2 or "WindowGroupLimit" in line:
+            continue
+        depth, lists = 0, 0
+        for ch in "[" + node[1]:
+            if ch == "[":
+                lists += depth == 0
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+        if lists < 3:
+            found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize("job", [J.run_explorer_rows, J.run_retention_base, J.run_retention_eligible,
+                                 J.run_upsell_scores, J.run_assign_quadrants, J.run_join_scores,
+                                 J.run_priority_bands, RJ.run_engineer_features, RJ.run_scorecard_probability,
+                                 RJ.run_ott_flags, RJ.run_audit_derived_columns])
+def test_no_unpartitioned_window_over_customer_rows(spark, small_dir, job):
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        job(spark, small_dir).explain()
+    assert _unpartitioned_windows(buffer.getvalue()) == []
+
+
+def test_window_detector_sees_the_bounded_global_rank(spark, small_dir):
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        J.run_top_regions(spark, small_dir).explain()
+    # The rank over the ten top regions is the one global window, above the bounded top-k.
+    assert len(_unpartitioned_windows(buffer.getvalue())) == 1
