@@ -74,6 +74,11 @@ def run_ingest_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_subscriber_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data quality of the raw export: nulls and out-of-domain values per column, repeats and superseded rows."""
+    return validation_counts(read_table(spark, base_dir, "subscribers"))
+
+
 def run_ingest_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one score row per subscriber (old probability names accepted) and return it."""
     raw = read_table(spark, base_dir, "model_scores")

@@ -100,3 +100,31 @@ def validation_counts(raw: DataFrame) -> DataFrame:
                  "'superseded_rows', '', superseded_rows, 'distinct_customers', '', distinct_customers) "
                  "as (metric, column, count)")
     return per_column_long.unionByName(totals).withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
+
+
+def _quality_report_sql() -> str:
+    """DuckDB text of validation_counts over the raw export."""
+    from churnlens.schema import SUBSCRIBERS
+    parts = [f"SELECT 'null' AS metric, '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS count FROM subscribers"
+             for c in SUBSCRIBERS.fieldNames()]
+    for c, (lo, hi) in SUBSCRIBER_DOMAINS.items():
+        conds = ([f"{c} < {lo}"] if lo is not None else []) + ([f"{c} > {hi}"] if hi is not None else [])
+        parts.append(f"SELECT 'out_of_domain', '{c}', count(*) FILTER (WHERE {' OR '.join(conds)}) FROM subscribers")
+    for c, values in SUBSCRIBER_CATEGORIES.items():
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(f"SELECT 'out_of_domain', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})) "
+                     "FROM subscribers")
+    parts.append("""SELECT m.metric, '', m.count FROM (
+  SELECT count(*) AS rows_read,
+    count(*) - count(DISTINCT (customer_id, exported_at)) AS exact_repeats,
+    count(DISTINCT (customer_id, exported_at)) - count(DISTINCT customer_id) AS superseded_rows,
+    count(DISTINCT customer_id) AS distinct_customers
+  FROM subscribers) t,
+  LATERAL (VALUES ('rows_read', t.rows_read), ('exact_repeats', t.exact_repeats),
+                  ('superseded_rows', t.superseded_rows), ('distinct_customers', t.distinct_customers)) m(metric, count)""")
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT metric, \"column\", count::BIGINT AS count FROM (\n{union}\n)"
+
+
+# Reference SQL for the data-quality report of a raw subscriber export.
+SUBSCRIBER_QUALITY_REPORT_SQL = _quality_report_sql()

@@ -19,6 +19,7 @@ from churnlens.plans import ml_jobs as MJ
 from churnlens.plans import report_jobs as J
 from churnlens.plans import rule_jobs as RJ
 from churnlens.plans import stream_jobs as SJ
+from churnlens.sources import ingest as ING
 from tests.conftest import assert_same_rows, duck_views
 
 CASES = [
@@ -48,6 +49,7 @@ CASES = [
     (RJ.run_scorecard_probability, EN.SCORECARD_PROBABILITY_SQL), (RJ.run_ott_token_counts, EN.OTT_TOKEN_COUNTS_SQL),
     (RJ.run_clamp_to_domains, Q.CLAMP_TO_DOMAINS_SQL), (RJ.run_audit_derived_columns, Q.AUDIT_DERIVED_COLUMNS_SQL),
     (RJ.run_label_distribution, Q.LABEL_DISTRIBUTION_SQL), (RJ.run_ingest_subscribers, SC.INGEST_SUBSCRIBERS_SQL),
+    (RJ.run_subscriber_quality_report, ING.SUBSCRIBER_QUALITY_REPORT_SQL),
     (RJ.run_ingest_model_scores, SC.INGEST_MODEL_SCORES_SQL), (AJ.run_hotspot_stats, AP.HOTSPOT_STATS_SQL),
     (AJ.run_question_prompts, AP.QUESTION_PROMPTS_SQL), (AJ.run_split_recommendations, AR.SPLIT_RECOMMENDATIONS_SQL),
     (XJ.run_export_retention_list, C.RETENTION_ELIGIBLE_SQL), (XJ.run_export_explorer_rows, R.FACET_FILTER_SQL),
