@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numeric import churned, exact_sum, round_even
 from churnlens.operators.lookup import constant_table
 from churnlens.operators.scored import SCORED_CTES, sql_round
+from churnlens.session import checkpointed
 
 CHURN_COMPANY, CHURN_SWITCH = "Company_Churn", "Bundle_Switch"
 
@@ -64,8 +65,8 @@ def histogram(df: DataFrame, column: str = "monthly_arpu", bins: int = 30) -> Da
     When min equals max the range is widened to min - 0.5 .. max + 0.5.
     """
     x = F.col(column).cast("double")
-    values = (df.select(x.alias("v")).filter(F.col("v").isNotNull())
-              .groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    values = checkpointed(df.select(x.alias("v")).filter(F.col("v").isNotNull())
+                          .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
     stats = values.agg(F.min("v").alias("a"), F.max("v").alias("b")).select(
         F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
         F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi"))

@@ -70,3 +70,13 @@ def ensure_parent(path: str) -> None:
     """Create the parent folder of a local path (remote stores need no folders)."""
     if is_local_path(path):
         os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
+
+
+def checkpointed(df):
+    """df written to the shared checkpoint folder and read back, cutting its lineage (eager).
+
+    Used for small intermediate tables that several branches of a plan read,
+    so that they are computed once and survive the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
