@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.advice.prompts import first_copies, question_rows, with_question_prompt
+from churnlens.advice.prompts import question_rows, with_question_prompt
 from churnlens.advice.replies import failed_replies, split_lines
 from churnlens.functions.numeric import round_even
 from churnlens.operators.scored import customer_value
@@ -14,30 +14,45 @@ from churnlens.sources.ingest import latest_per_key
 from churnlens.streaming.common import read_batches, read_stream, run_available, write_batch
 
 
+def first_copies_once(questions: DataFrame) -> DataFrame:
+    """Streaming state for ``first_copies``: per question id, its earliest copy so far.
+
+    A streaming aggregation keyed by question_id keeps the earliest copy
+    (by received_at, then asked_at) and the micro-batch times at which the id
+    was first and last seen; in update mode each batch emits only the ids it
+    touched, so its cost does not grow with the ids seen before. An id is new
+    in a batch exactly when its first and last batch times are equal.
+    """
+    copy_cols = [c for c in ADVICE_QUESTIONS.fieldNames() if c != "question_id"]
+    stamped = questions.withColumn("__batch", F.current_timestamp())
+    return stamped.groupBy("question_id").agg(
+        F.min_by(F.struct(*copy_cols), F.struct("received_at", "asked_at")).alias("__first"),
+        F.min("__batch").alias("__first_batch"), F.max("__batch").alias("__last_batch"))
+
+
+def new_first_copies(updates: DataFrame) -> DataFrame:
+    """The ids of one update batch of ``first_copies_once`` seen for the first time, as question rows."""
+    return (updates.filter(F.col("__first_batch") == F.col("__last_batch"))
+            .select("question_id", "__first.*"))
+
+
 def stream_question_prompts(spark: SparkSession, source: str, context: DataFrame, out_dir: str,
                             checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None):
     """Emit each question's prompt once as questions stream in; retries that come later add nothing.
 
-    Every batch keeps the earliest copy of each id, drops ids already seen in
-    earlier batches (the seen-id table), records the new ids, and appends the
-    prompts of the non-blank ones. The context is fixed when the job starts.
+    The earliest copy of each id is kept in keyed, checkpointed streaming state
+    (``first_copies_once``); every batch appends the prompts of the non-blank
+    questions it sees for the first time. The context is fixed when the job starts.
     """
     context_text = context.select(F.to_json(F.struct(*context.columns), {"ignoreNullFields": "false"})).first()[0]
-    seen_root, out_root = f"{out_dir}/_seen", f"{out_dir}/prompts"
+    out_root = f"{out_dir}/prompts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        firsts = first_copies(batch)
-        prior = read_batches(spark, seen_root, before=batch_id)
-        new = firsts if prior is None else firsts.join(prior.select("question_id"), "question_id", "left_anti")
-        new = new.persist()
-        write_batch(new.select("question_id"), seen_root, batch_id)
-        write_batch(with_question_prompt(question_rows(new), F.lit(context_text)), out_root, batch_id)
-        new.unpersist()
-        batch.unpersist()
+        write_batch(with_question_prompt(question_rows(new_first_copies(batch)), F.lit(context_text)),
+                    out_root, batch_id)
 
     stream = read_stream(spark, source, ADVICE_QUESTIONS, glob, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    run_available(first_copies_once(stream).writeStream.outputMode("update").foreachBatch(process), checkpoint)
     return out_root
 
 

@@ -46,6 +46,27 @@ def test_question_prompts_stream_restarts(spark, odd_dir):
         sorted(map(tuple, want.select("question_id", "question").collect()))
 
 
+def test_question_prompts_once_when_retries_cross_a_restart(spark, odd_dir):
+    run = tempfile.mkdtemp(prefix="stream-qt-")
+    src = f"{run}/src"
+    questions = read_table(spark, odd_dir, "advice_questions")
+    seconds = F.unix_micros("received_at")
+    cut = questions.select(F.percentile(seconds, 0.5)).first()[0]
+    early, late = questions.filter(seconds <= cut), questions.filter(seconds > cut)
+    context = insight_context(scored(spark, odd_dir), lookup(spark, odd_dir, "season_calendar"))
+    _write_parts(early, src, "received_at", 3, 0)
+    S.stream_question_prompts(spark, src, context, f"{run}/out", f"{run}/ck", glob="part-*.parquet",
+                              max_files_per_trigger=1)
+    _write_parts(late, src, "received_at", 3, 3)
+    out = S.stream_question_prompts(spark, src, context, f"{run}/out", f"{run}/ck", glob="part-*.parquet",
+                                    max_files_per_trigger=1)
+    got = S.question_prompts_table(spark, out)
+    want = P.question_prompts(questions, context)
+    assert got.count() == got.select("question_id").distinct().count()
+    assert sorted(map(tuple, got.select("question_id", "session_id", "question", "prompt").collect())) == \
+        sorted(map(tuple, want.select("question_id", "session_id", "question", "prompt").collect()))
+
+
 def test_reply_stream_matches_batch_and_counts_failures(spark, odd_dir):
     run = tempfile.mkdtemp(prefix="stream-r-")
     replies = read_table(spark, odd_dir, "advice_replies")
