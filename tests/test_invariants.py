@@ -10,7 +10,9 @@ from tests.conftest import assert_same_rows
 
 @pytest.fixture(scope="module")
 def s(spark, small_dir):
-    return scored(spark, small_dir).cache()
+    table = scored(spark, small_dir).cache()
+    yield table
+    table.unpersist()
 
 
 def test_segments_add_up_to_the_overview(s):
