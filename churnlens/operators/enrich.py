@@ -144,17 +144,31 @@ DROPPED_FOR_FEATURES = ("churn", "churn_probability_score", "seasonal_churn_mult
                         "total_revenue_ltv", "recharge_frequency", "exported_at")
 
 
+def irregular_recharge_flag():
+    """1 when the recharge frequency is 'Irregular', else 0 (null included)."""
+    return F.when(F.col("recharge_frequency").eqNullSafe(F.lit("Irregular")), F.lit(1)).otherwise(F.lit(0))
+
+
+def ratio_features():
+    """ARPU per month of tenure (tenure + 1) and support tickets per month of the six, 4 places."""
+    return [
+        round_even(F.col("monthly_arpu") / (F.col("tenure_months") + 1).cast("double"), 4).alias("arpu_per_tenure"),
+        round_even(F.col("support_tickets_6mo").cast("double") / 6.0, 4).alias("support_per_month"),
+    ]
+
+
+def feature_columns(columns, label: str = "churn_type", drop=DROPPED_FOR_FEATURES) -> list[str]:
+    """Input columns kept as model features: all but the id, the label and the dropped ones."""
+    return [c for c in columns if c not in drop and c not in ("customer_id", label)]
+
+
 def engineer_features(subscribers: DataFrame, services: DataFrame) -> DataFrame:
     """The model's feature frame: id and label aside, engineered flags and ratios added."""
-    names = service_names(services)
-    kept = [c for c in subscribers.columns if c not in DROPPED_FOR_FEATURES and c not in ("customer_id", "churn_type")]
-    irregular = F.when(F.col("recharge_frequency").eqNullSafe(F.lit("Irregular")), F.lit(1)).otherwise(F.lit(0))
     return subscribers.select(
-        "customer_id", "churn_type", *kept,
-        irregular.alias("is_irregular_recharge"),
-        round_even(F.col("monthly_arpu") / (F.col("tenure_months") + 1).cast("double"), 4).alias("arpu_per_tenure"),
-        round_even(F.col("support_tickets_6mo").cast("double") / 6.0, 4).alias("support_per_month"),
-        *ott_flag_columns(names),
+        "customer_id", "churn_type", *feature_columns(subscribers.columns),
+        irregular_recharge_flag().alias("is_irregular_recharge"),
+        *ratio_features(),
+        *ott_flag_columns(service_names(services)),
     )
 
 

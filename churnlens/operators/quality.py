@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import round_even
@@ -95,16 +95,27 @@ def audit_derived_columns(subscribers: DataFrame, regions: DataFrame, contracts:
 
 
 def label_distribution(subscribers: DataFrame, cols=("churn_type", "seasonal_churn_multiplier")) -> DataFrame:
-    """Rows per non-null value of each column, with table total and distinct count."""
+    """The label-balance check before training: value counts of the label and the seasonal multiplier."""
+    return value_counts(subscribers, cols)
+
+
+def value_counts(df: DataFrame, cols) -> DataFrame:
+    """Rows per non-null value of each column, with table total and distinct count.
+
+    All columns are counted in one pass: each row emits a (column, value) pair
+    per column, and a partial aggregate reduces them before the shuffle.
+    """
     cols = list(cols)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                                 for c in cols]))
-    counts = (subscribers.select(pairs.alias("p")).select("p.column", "p.value")
+    counts = (df.select(pairs.alias("p")).select("p.column", "p.value")
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
-    total = subscribers.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    total = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     kept = counts.filter(F.col("value").isNotNull())
-    return kept.select("column", "value", F.col("rows").cast("long"), total.cast("long").alias("total_rows"),
-                       F.count(F.lit(1)).over(Window.partitionBy("column")).cast("long").alias("n_distinct"))
+    # One row per counted column, so the broadcast is bounded by the number of columns.
+    distinct = kept.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
+    return kept.join(F.broadcast(distinct), "column").select(
+        "column", "value", F.col("rows").cast("long"), total.cast("long").alias("total_rows"), "n_distinct")
 
 
 # --- Reference SQL (DuckDB) over the raw tables ---

@@ -45,3 +45,14 @@ def test_reports_do_not_depend_on_partitioning(s, report):
     one = report(s.coalesce(1)).collect()
     many = report(s.repartition(13, "region")).collect()
     assert_same_rows(one, many)
+
+
+def test_value_counts_match_counting_rows(spark):
+    # Made-up rows with nulls and repeated values.
+    rows = [("a", 1), ("b", 1), ("a", None), (None, 2), ("a", 2), ("c", 2)]
+    df = spark.createDataFrame(rows, "x string, y int")
+    from churnlens.operators.quality import value_counts
+    got = {(r["column"], r["value"]): (r["rows"], r["total_rows"], r["n_distinct"])
+           for r in value_counts(df, ["x", "y"]).collect()}
+    assert got == {("x", "a"): (3, 6, 3), ("x", "b"): (1, 6, 3), ("x", "c"): (1, 6, 3),
+                   ("y", "1"): (2, 6, 2), ("y", "2"): (3, 6, 2)}
