@@ -142,10 +142,14 @@ def with_upgrade_path(df: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("__cost"), F.lit(0)).cast("int").alias("suggested_cost"))
 
 
-def upsell_scores(s: DataFrame, catalog: DataFrame, weights=(0.6, 0.2, 0.2), delta_cap: float = 500.0) -> DataFrame:
-    """Upgrade suggestion, ARPU gain and priority score per scored subscriber."""
+def upsell_scores(s: DataFrame, catalog: DataFrame, weights=(0.6, 0.2, 0.2), delta_cap: float = 500.0,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Upgrade suggestion, ARPU gain and priority score per scored subscriber.
+
+    Columns named in ``carry`` are passed through unchanged after the scores.
+    """
     base = with_upgrade_path(s.select("customer_id", "bundle_name", "monthly_arpu", "monthly_bundle_cost",
-                                      "p_bundle_switch", "p_company_churn", "clv"), catalog)
+                                      "p_bundle_switch", "p_company_churn", "clv", *carry), catalog)
     delta = F.when(F.col("monthly_bundle_cost").isNull(), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0), F.col("suggested_cost") - F.col("monthly_bundle_cost")).cast("double"))
     w_switch, w_stay, w_gain = weights
@@ -158,7 +162,7 @@ def upsell_scores(s: DataFrame, catalog: DataFrame, weights=(0.6, 0.2, 0.2), del
     return scored.select(
         "customer_id", round_even("monthly_arpu", 0).alias("monthly_arpu"), "bundle_name", "suggested_bundle",
         "arpu_delta", "bundle_switch_prob", "company_churn_prob",
-        round_even(priority, 4).alias("priority_score"), round_even("clv", 0).alias("clv"))
+        round_even(priority, 4).alias("priority_score"), round_even("clv", 0).alias("clv"), *carry)
 
 
 def upsell_eligible(scores: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -296,11 +300,26 @@ def flow_shares(links: DataFrame) -> DataFrame:
 
 
 def priority_bands(scores: DataFrame, base: DataFrame) -> DataFrame:
-    """Upsell priority band and retention risk intensity per subscriber."""
+    """Upsell priority band and retention risk intensity per subscriber (upsell scores joined to the base)."""
     joined = scores.select("customer_id", "priority_score").join(
         base.select("customer_id", "revenue_at_risk"), "customer_id")
-    return joined.select("customer_id", "priority_score", priority_band("priority_score").alias("priority_band"),
-                         "revenue_at_risk", risk_intensity("revenue_at_risk").alias("risk_intensity"))
+    return _bands(joined)
+
+
+def priority_bands_of_scored(s: DataFrame, catalog: DataFrame) -> DataFrame:
+    """priority_bands from the scored table alone, in one pass.
+
+    Every scored row already carries the revenue at risk of its valued score,
+    so joining upsell scores to the retention base by customer_id gives the
+    same rows as carrying that column through the upsell scoring.
+    """
+    ups = upsell_scores(s, catalog, carry=("revenue_at_risk",))
+    return _bands(ups.withColumn("revenue_at_risk", round_even("revenue_at_risk", 2)))
+
+
+def _bands(rows: DataFrame) -> DataFrame:
+    return rows.select("customer_id", "priority_score", priority_band("priority_score").alias("priority_band"),
+                       "revenue_at_risk", risk_intensity("revenue_at_risk").alias("risk_intensity"))
 
 
 # --- Reference SQL (DuckDB) over the raw tables ---

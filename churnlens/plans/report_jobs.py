@@ -190,7 +190,7 @@ def run_flow_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_priority_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.priority_bands(run_upsell_scores(spark, base_dir), run_retention_base(spark, base_dir))
+    return C.priority_bands_of_scored(scored(spark, base_dir), lookup(spark, base_dir, "bundle_catalog"))
 
 
 def run_suggest_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:

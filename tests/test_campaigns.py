@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import campaigns as C
 from churnlens.plans.inputs import scored, valued_scores
 from churnlens.sources.tables import read_table
+from tests.conftest import assert_same_rows
 
 
 def _approx(a, b):
@@ -113,3 +114,10 @@ def test_global_stats_and_calendar(spark, small_dir):
     rows = {r["signup_month"]: r for r in cal.collect()}
     assert rows[11]["month_name"] == "November" and rows[11]["quarter"] == "Q4"
     assert rows[13]["month_name"] is None and rows[13]["event_label"] == ""
+
+
+def test_priority_bands_in_one_pass_equal_the_join(spark, odd_dir):
+    s = scored(spark, odd_dir)
+    catalog = read_table(spark, odd_dir, "bundle_catalog")
+    joined = C.priority_bands(C.upsell_scores(s, catalog), C.retention_base(valued_scores(spark, odd_dir)))
+    assert_same_rows(C.priority_bands_of_scored(s, catalog).collect(), joined.collect())

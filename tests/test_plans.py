@@ -53,7 +53,8 @@ def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in formatted and "Partial" in formatted
 
 
-@pytest.mark.parametrize("job", [J.run_upsell_scores, J.run_flow_links, J.run_top_upsell_targets])
+@pytest.mark.parametrize("job", [J.run_upsell_scores, J.run_flow_links, J.run_top_upsell_targets,
+                                 J.run_priority_bands])
 def test_each_raw_table_is_scanned_once(spark, small_dir, job):
     import contextlib
     import io
