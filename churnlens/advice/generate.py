@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,13 +25,28 @@ def _collect_text(reply) -> str:
     return "".join(chunk for chunk in reply if chunk)
 
 
+def _call(client, prompt) -> tuple[str | None, str | None]:
+    """(response, None) or (None, error text); a failed call is recorded, never fatal."""
+    try:
+        if prompt is None:
+            raise ValueError("empty prompt")
+        return _collect_text(client(prompt)), None
+    except Exception as exc:
+        return None, f"{type(exc).__name__}: {exc}"
+
+
 def generate_text(prompts: DataFrame, client_factory: Callable[[], Callable[[str], object]],
-                  prompt_col: str = "prompt", max_partitions: int | None = None) -> DataFrame:
+                  prompt_col: str = "prompt", max_partitions: int | None = None,
+                  concurrency: int = 1) -> DataFrame:
     """Add ``response`` and ``error`` columns by calling the model once per prompt row.
 
-    The number of partitions can be bounded to limit concurrent calls. Spark
-    may retry a task, so callers that pay per call should write the result
-    once (see ``write_table``) and reuse the written table.
+    The number of partitions can be bounded to limit concurrent tasks, and
+    ``concurrency`` calls run at a time within each task (model calls wait on
+    the network, so a few threads per task multiply throughput); replies keep
+    the order of their prompts either way. The client must be safe to call
+    from several threads when ``concurrency`` is above 1. Spark may retry a
+    task, so callers that pay per call should write the result once (see
+    ``write_table``) and reuse the written table.
     """
     schema = T.StructType(prompts.schema.fields + [T.StructField("response", T.StringType(), True),
                                                    T.StructField("error", T.StringType(), True)])
@@ -38,22 +54,21 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], Callable[[str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        for batch in batches:
-            responses, errors = [], []
-            for prompt in batch[prompt_col]:
-                try:
-                    if prompt is None:
-                        raise ValueError("empty prompt")
-                    text = _collect_text(client(prompt))
-                    responses.append(text)
-                    errors.append(None)
-                except Exception as exc:  # a failed call is recorded, never fatal
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            out = batch.copy()
-            out["response"] = responses
-            out["error"] = errors
-            yield out
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
+        try:
+            for batch in batches:
+                texts = list(batch[prompt_col])
+                if pool is None:
+                    results = [_call(client, t) for t in texts]
+                else:
+                    results = list(pool.map(lambda t: _call(client, t), texts))
+                out = batch.copy()
+                out["response"] = [r for r, _ in results]
+                out["error"] = [e for _, e in results]
+                yield out
+        finally:
+            if pool is not None:
+                pool.shutdown()
 
     return source.mapInPandas(run, schema)
 

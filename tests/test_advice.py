@@ -39,6 +39,26 @@ def test_generate_text_records_failures(spark):
     assert rows[3]["error"] is not None
 
 
+def test_concurrent_calls_give_the_same_rows_in_order(spark):
+    # Made-up prompts; every fifth one fails.
+    prompts = spark.createDataFrame([(i, f"ask four numbered things {i}" if i % 5 else "boom") for i in range(60)],
+                                    "id long, prompt string").repartition(3)
+
+    def factory():
+        advisor = OfflineAdvisor()
+
+        def client(prompt):
+            if prompt == "boom":
+                raise RuntimeError("model unavailable")
+            return advisor(prompt)
+        return client
+
+    one = sorted(map(tuple, generate_text(prompts, factory).collect()))
+    many = sorted(map(tuple, generate_text(prompts, factory, concurrency=4).collect()))
+    assert one == many and len(many) == 60
+    assert sum(r[3] is not None for r in many) == 12
+
+
 def test_hotspot_prompts_carry_stats(spark, small_dir):
     stats = hotspot_requests(spark, small_dir)
     rows = hotspot_prompts(stats).collect()
