@@ -6,8 +6,10 @@ campaign tables, seasonality views, data-quality checks, churn-model training,
 scoring and attribution, and batch prompts for segment advice.
 
 Every operator is a function from DataFrames to a DataFrame (or a fitted
-model), free of actions unless it writes, so Catalyst plans the whole job and
-the same code runs on a laptop or on a cluster.
+model), so Catalyst plans the whole job and the same code runs on a laptop or
+on a cluster. The only actions taken while a plan is built are small ones:
+counting a lookup before broadcasting it, checkpointing a small intermediate
+table that several branches read, and the counts behind exact-size samples.
 """
 
 __version__ = "0.1.0"
