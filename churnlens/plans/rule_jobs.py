@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import enrich as EN
@@ -69,8 +71,12 @@ def run_ingest_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the export, write the latest row per subscriber, return the written table."""
     raw = read_table(spark, base_dir, "subscribers")
     out = fresh_dir(spark, "ingest_subscribers")
-    write_table(validation_counts(raw).coalesce(1), f"{out}/validation")
-    path = write_table(ingest_subscribers(raw), f"{out}/subscribers")
+    # The quality report and the table are independent jobs over the same export; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        report = pool.submit(write_table, validation_counts(raw).coalesce(1), f"{out}/validation")
+        table = pool.submit(write_table, ingest_subscribers(raw), f"{out}/subscribers")
+        report.result()
+        path = table.result()
     return spark.read.parquet(path)
 
 
