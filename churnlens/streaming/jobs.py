@@ -10,6 +10,7 @@ from churnlens.advice.replies import failed_replies, split_lines
 from churnlens.functions.numeric import round_even
 from churnlens.operators.scored import customer_value
 from churnlens.schema import ADVICE_QUESTIONS, ADVICE_REPLIES, MODEL_SCORES, SUBSCRIBERS
+from churnlens.session import checkpointed
 from churnlens.sources.ingest import latest_per_key
 from churnlens.streaming.common import read_batches, read_stream, run_available, write_batch
 
@@ -112,9 +113,11 @@ def stream_region_risk(spark: SparkSession, source: str, subscribers: DataFrame,
     Repeated deliveries are dropped by a stateful deduplication on
     customer_id; scores are joined to the static subscriber table for the
     region; the per-region sums live in the aggregation state, and every
-    batch writes the complete (small) region table as a snapshot.
+    batch writes the complete (small) region table as a snapshot. The static
+    (customer_id, region) table is written once before the stream starts, so
+    micro-batches read it instead of re-deriving it from the raw export.
     """
-    regions = subscribers.select("customer_id", "region")
+    regions = checkpointed(subscribers.select("customer_id", "region"))
     scores = read_stream(spark, source, MODEL_SCORES, glob, max_files_per_trigger).dropDuplicates(["customer_id"])
     valued = customer_value(scores.join(regions, "customer_id"))
     sums = (valued.filter(F.col("region").isNotNull()).groupBy("region")
