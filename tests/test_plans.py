@@ -5,7 +5,8 @@ import pytest
 from churnlens.plans import report_jobs as J
 from churnlens.plans import rule_jobs as RJ
 
-# Plan nodes that run Python on the executors, or scan rows made in Python.
+# Plan nodes that run Python on the executors, or scan rows made in Python. A checkpointed table
+# also scans as ExistingRDD, so only jobs without checkpoints are listed below.
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF",
                 "ExistingRDD")
 
