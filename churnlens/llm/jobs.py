@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import quality, token_files
+from churnlens.llm import quality, repeated_passages, token_files
 from churnlens.session import fresh_dir
 
 
@@ -34,3 +34,9 @@ def run_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     files = token_files.write_token_files(read(spark, base_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(files, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut passages that earlier documents have from every document; a digest stands for the text left."""
+    return repeated_passages.cut_repeats(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
