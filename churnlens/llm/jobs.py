@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import quality, repeated_passages, token_files
+from churnlens.llm import byte_bpe, quality, repeated_passages, token_files
 from churnlens.session import fresh_dir
 
 
@@ -40,3 +40,15 @@ def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cut passages that earlier documents have from every document; a digest stands for the text left."""
     return repeated_passages.cut_repeats(read(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_byte_bpe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    return byte_bpe_digests(read(spark, base_dir, "documents"))
+
+
+def byte_bpe_digests(docs: DataFrame) -> DataFrame:
+    """Per document: the number of its tokens and digests of its ids and of the text they decode to."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
