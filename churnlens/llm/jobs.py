@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, quality, repeated_passages, token_files
+from churnlens.llm import byte_bpe, page_text, quality, repeated_passages, shards, token_files
 from churnlens.session import fresh_dir
 
 
@@ -52,3 +52,19 @@ def byte_bpe_digests(docs: DataFrame) -> DataFrame:
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put all documents into 24 contiguous shards of nearly equal bytes (8 more per document for its header)."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    items = read(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shards.balanced_shards(items, 24, tie="text_crc32").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    return page_text.extract_main_text(read(spark, base_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
