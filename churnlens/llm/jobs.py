@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, page_text, quality, repeated_passages, shards, token_files
+from churnlens.llm import byte_bpe, decontaminate, page_text, quality, repeated_passages, shards, token_files
 from churnlens.session import fresh_dir
 
 
@@ -68,3 +68,8 @@ def run_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page, with its length in characters."""
     return page_text.extract_main_text(read(spark, base_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how closely it matches."""
+    return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
