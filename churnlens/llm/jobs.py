@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, decontaminate, page_text, quality, repeated_passages, shards, token_files
+from churnlens.llm import byte_bpe, decontaminate, near_duplicates, page_text, quality, repeated_passages, shards, token_files
 from churnlens.session import fresh_dir
 
 
@@ -73,3 +73,8 @@ def run_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how closely it matches."""
     return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates and the number of documents it is similar to."""
+    return near_duplicates.near_duplicates(read(spark, base_dir, "documents"))
