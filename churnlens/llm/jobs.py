@@ -7,8 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, decontaminate, near_duplicates, page_text, quality, repeated_passages, shards, token_files
-from churnlens.session import fresh_dir
+from churnlens.llm import (
+    byte_bpe,
+    decontaminate,
+    near_duplicates,
+    page_text,
+    quality,
+    repeated_passages,
+    shards,
+    token_files,
+    token_rollup,
+)
+from churnlens.session import checkpointed, fresh_dir
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -78,3 +88,16 @@ def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and the number of documents it is similar to."""
     return near_duplicates.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def run_token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token totals of the corpus without its exact copies: all documents are added, then the copies deleted."""
+    docs = read(spark, base_dir, "documents")
+    counts = checkpointed(token_rollup.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
+    copies = texts.join(first, ["a", "b"]).filter("doc_id > first").select("doc_id")
+    store = fresh_dir(spark, "token-totals")
+    token_rollup.commit_batch(store, "load", token_rollup.inserts(counts))
+    token_rollup.commit_batch(store, "copies", token_rollup.deletes(counts.join(copies, "doc_id", "left_semi")))
+    return token_rollup.totals(spark, store)
