@@ -16,13 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20  # text bytes per block on average
+LEAST_BUCKETS = 32
 
 
-def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
-    """A power of two: blocks for docs of about block_bytes each, at least two per shuffle partition."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 1 << max(1, math.ceil(math.log2(max(size / block_bytes, least))))
+def plan_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[int, int]:
+    """Number of blocks and of the buckets in which blocks look for shared hashes; both are powers of two.
+
+    Blocks have about block_bytes of text, or less if that leaves shuffle
+    partitions idle. Buckets follow the amount of text alone: more of them would
+    only cut what a block sends into smaller rows.
+    """
+    size = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(1 << math.ceil(math.log2(max(size, least))) for least in (max(2, partitions), LEAST_BUCKETS))
 
 
 def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:

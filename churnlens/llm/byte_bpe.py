@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnlens.llm.blocks import count_blocks, in_blocks, pack, unpack
+from churnlens.llm.blocks import plan_blocks, in_blocks, pack, unpack
 from churnlens.llm.pretokens import SPLIT_PATTERN, split_starts
 from churnlens.llm.textscan import hash_spans, scan_texts
 from churnlens.llm.token_files import expand
@@ -27,7 +27,7 @@ DECODE_IDS = 1 << 20    # ids decoded at once; one longer text is decoded alone
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file (one base64 token and its number per line)."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file) }
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
 def _word_spans(part) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +120,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Special tokens are ordinary text. A null or empty text has no ids. There is
     one row per row of docs, repeated ones included; other columns are ignored.
     """
-    n_blocks = count_blocks(docs, BLOCK_BYTES)
+    n_blocks, n_buckets = plan_blocks(docs, BLOCK_BYTES)
     blocks = in_blocks(docs, n_blocks)
-    words = (blocks.groupBy("block").applyInArrow(_ask_words(n_blocks), "bucket long, block long, words binary, sizes binary")
+    words = (blocks.groupBy("block").applyInArrow(_ask_words(n_buckets), "bucket long, block long, words binary, sizes binary")
              .groupBy("bucket").applyInArrow(_encode_words(ranks), "block long, bucket long, ids binary, counts binary"))
     return (blocks.groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(_place_ids, "doc_id long, n_tokens long, ids binary"))

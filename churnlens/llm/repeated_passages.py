@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.blocks import count_blocks, in_blocks, pack, unpack
+from churnlens.llm.blocks import plan_blocks, in_blocks, pack, unpack
 from churnlens.llm.textscan import TextSlice, hash_windows, scan_texts
 from churnlens.llm.token_files import expand
 
@@ -180,36 +180,34 @@ def join_words(part: TextSlice, kept: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), part.n_texts, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
 
 
-def _cut(n_buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(docs)
-        known = [unpack(x, "<u8") for x in replies.column("reply").to_pylist()]
-        hashes = np.concatenate([x[:len(x) // 2] for x in known] or [np.empty(0, dtype=np.uint64)])
-        least = np.concatenate([x[len(x) // 2:] for x in known] or [np.empty(0, dtype=np.uint64)]).view(np.int64)
-        order = np.argsort(hashes)
-        hashes, least = hashes[order], least[order]
-        n_words, n_removed, texts = [], [], []
-        for part, words, row in block.slices():
-            covered = np.zeros(len(words) + 1, dtype=np.int64)
-            every = hash_windows(words, WINDOW)
-            if len(hashes) and len(every):
-                at = np.minimum(np.searchsorted(hashes, every), len(hashes) - 1)
-                own = row[:len(every)]
-                earlier = (hashes[at] == every) & (own == row[WINDOW - 1:]) & (least[at] < block.doc_ids[own]) & block.known[own]
-                start = np.flatnonzero(earlier)
-                np.add.at(covered, start, 1)
-                np.subtract.at(covered, start + WINDOW, 1)
-            removed = np.cumsum(covered[:-1]) > 0
-            total = np.diff(part.word_bounds)
-            gone = np.bincount(part.word_text()[removed], minlength=part.n_texts)
-            n_words.append(total)
-            n_removed.append(gone)
-            texts.append(join_words(part, ~removed))
-        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(np.concatenate(n_words or [np.empty(0, np.int64)])),
-                         "n_removed": pa.array(np.concatenate(n_removed or [np.empty(0, np.int64)])),
-                         "text": pa.chunked_array(texts, pa.string())})
-
-    return cut
+def _cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
+    """Removes the words of windows that an earlier document has."""
+    block = _Block(docs)
+    known = [unpack(x, "<u8") for x in replies.column("reply").to_pylist()]
+    hashes = np.concatenate([x[:len(x) // 2] for x in known] or [np.empty(0, dtype=np.uint64)])
+    least = np.concatenate([x[len(x) // 2:] for x in known] or [np.empty(0, dtype=np.uint64)]).view(np.int64)
+    order = np.argsort(hashes)
+    hashes, least = hashes[order], least[order]
+    n_words, n_removed, texts = [], [], []
+    for part, words, row in block.slices():
+        covered = np.zeros(len(words) + 1, dtype=np.int64)
+        every = hash_windows(words, WINDOW)
+        if len(hashes) and len(every):
+            at = np.minimum(np.searchsorted(hashes, every), len(hashes) - 1)
+            own = row[:len(every)]
+            earlier = (hashes[at] == every) & (own == row[WINDOW - 1:]) & (least[at] < block.doc_ids[own]) & block.known[own]
+            start = np.flatnonzero(earlier)
+            np.add.at(covered, start, 1)
+            np.subtract.at(covered, start + WINDOW, 1)
+        removed = np.cumsum(covered[:-1]) > 0
+        total = np.diff(part.word_bounds)
+        gone = np.bincount(part.word_text()[removed], minlength=part.n_texts)
+        n_words.append(total)
+        n_removed.append(gone)
+        texts.append(join_words(part, ~removed))
+    return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(np.concatenate(n_words or [np.empty(0, np.int64)])),
+                     "n_removed": pa.array(np.concatenate(n_removed or [np.empty(0, np.int64)])),
+                     "text": pa.chunked_array(texts, pa.string())})
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -221,12 +219,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     spaces. A null text has no words. Rows without doc_id are returned uncut and
     cut nothing elsewhere; rows of equal doc_id do not cut one another.
     """
-    n_blocks = count_blocks(docs)
+    n_blocks, n_buckets = plan_blocks(docs)
     blocks = in_blocks(docs, n_blocks)
-    anchors = (blocks.groupBy("block").applyInArrow(_ask_anchors(n_blocks), "bucket long, block long, asked binary")
+    anchors = (blocks.groupBy("block").applyInArrow(_ask_anchors(n_buckets), "bucket long, block long, asked binary")
                .groupBy("bucket").applyInArrow(_answer_anchors, _REPLY))
     windows = (blocks.groupBy("block").cogroup(anchors.groupBy("block"))
-               .applyInArrow(_ask_windows(n_blocks), "bucket long, block long, asked binary, least binary")
+               .applyInArrow(_ask_windows(n_buckets), "bucket long, block long, asked binary, least binary")
                .groupBy("bucket").applyInArrow(_answer_windows, _REPLY))
     return (blocks.groupBy("block").cogroup(windows.groupBy("block"))
-            .applyInArrow(_cut(n_blocks), "doc_id long, n_words long, n_removed long, text string"))
+            .applyInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))
