@@ -9,9 +9,11 @@ documents then costs its shuffle partition one small entry per block.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.ipc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,34 @@ def plan_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[int, i
 
 
 def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """Columns `block`, `doc_id` and `text` of docs."""
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
-                       F.col("doc_id").cast("long").alias("doc_id"), "text")
+    """The documents of docs by `block`, packed: each row holds those of one block from one batch of the input."""
+    keyed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
+                        F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return keyed.mapInArrow(_pack_documents, "block long, documents binary")
+
+
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        edges = np.flatnonzero(np.append(True, np.diff(block[order]) != 0)) if len(order) else order
+        packed = []
+        for rows in np.split(order, edges[1:]) if len(order) else ():
+            sink = pa.BufferOutputStream()
+            part = batch.select(["doc_id", "text"]).take(pa.array(rows))
+            with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+                writer.write_batch(part)
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(block[order[edges]], pa.int64()), pa.array(packed, pa.binary())],
+                                         ["block", "documents"])
+
+
+def open_block(table: pa.Table) -> pa.Table:
+    """The documents (`doc_id`, `text`) packed in the rows of a block."""
+    parts = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("documents")]
+    none = pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
+    return pa.concat_tables([none, *(p.cast(none.schema) for p in parts)]).combine_chunks()
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnlens.llm.blocks import plan_blocks, in_blocks, pack, unpack
+from churnlens.llm.blocks import in_blocks, open_block, pack, plan_blocks, unpack
 from churnlens.llm.pretokens import SPLIT_PATTERN, split_starts
 from churnlens.llm.textscan import hash_spans, scan_texts
 from churnlens.llm.token_files import expand
@@ -41,20 +41,17 @@ def _distinct_words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     for part in scan_texts(docs.column("text")):
         starts, ends = _word_spans(part)
         found, first = np.unique(hash_spans(part.data, starts, ends), return_index=True)
-        new = ~np.isin(found, hashes[0])
-        first = first[new]
-        size = (ends - starts)[first]
-        pool = np.concatenate([pools[0], expand(part.data, starts[first], size, np.arange(len(first)))])
-        every, length = np.concatenate([hashes[0], found[new]]), np.concatenate([sizes[0], size])
-        order = np.argsort(every)
-        pools[0] = expand(pool, np.cumsum(length) - length, length, order)
-        hashes[0], sizes[0] = every[order], length[order]
-    return hashes[0], pools[0], sizes[0]
+        hashes.append(found)
+        sizes.append((ends - starts)[first])
+        pools.append(expand(part.data, starts[first], sizes[-1], np.arange(len(first))))
+    every, first = np.unique(np.concatenate(hashes), return_index=True)
+    length = np.concatenate(sizes)
+    return every, expand(np.concatenate(pools), np.cumsum(length) - length, length, first), length[first]
 
 
 def _ask_words(n_buckets: int) -> Callable[[pa.Table], pa.Table]:
     def ask(docs: pa.Table) -> pa.Table:
-        hashes, pool, sizes = _distinct_words(docs)
+        hashes, pool, sizes = _distinct_words(open_block(docs))
         bucket = hashes >> np.uint64(64 - (n_buckets.bit_length() - 1))
         edges = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=np.uint64))
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -93,7 +90,7 @@ def _encode_words(ranks: dict[bytes, int]) -> Callable[[pa.Table], pa.Table]:
 
 def _place_ids(docs: pa.Table, replies: pa.Table) -> pa.Table:
     """Put the ids of its words, which arrive in the order of their hashes, into each text."""
-    replies = replies.sort_by("bucket")
+    docs, replies = open_block(docs), replies.sort_by("bucket")
     none = [np.empty(0, dtype="<u4")]
     ids = np.concatenate([unpack(x, "<u4") for x in replies.column("ids").to_pylist()] or none)
     counts = np.concatenate([unpack(x, "<u4") for x in replies.column("counts").to_pylist()] or none).astype(np.int64)

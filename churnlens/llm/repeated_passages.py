@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.blocks import plan_blocks, in_blocks, pack, unpack
+from churnlens.llm.blocks import in_blocks, open_block, pack, plan_blocks, unpack
 from churnlens.llm.textscan import TextSlice, hash_windows, scan_texts
 from churnlens.llm.token_files import expand
 
@@ -46,7 +46,7 @@ class _Block:
     """The documents of a block, slice by slice, and what it asks about them."""
 
     def __init__(self, table: pa.Table):
-        self.table = table.combine_chunks()
+        self.table = open_block(table)
         ids = self.table.column("doc_id").to_numpy()
         self.known = ~np.asarray(self.table.column("doc_id").is_null())
         self.doc_ids = np.where(self.known, ids, 0).astype(np.int64)
@@ -205,7 +205,7 @@ def _cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
         n_words.append(total)
         n_removed.append(gone)
         texts.append(join_words(part, ~removed))
-    return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(np.concatenate(n_words or [np.empty(0, np.int64)])),
+    return pa.table({"doc_id": block.table.column("doc_id"), "n_words": pa.array(np.concatenate(n_words or [np.empty(0, np.int64)])),
                      "n_removed": pa.array(np.concatenate(n_removed or [np.empty(0, np.int64)])),
                      "text": pa.chunked_array(texts, pa.string())})
 

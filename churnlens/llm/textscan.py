@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # text bytes scanned at once; one longer text is scanned alone
+SLICE_BYTES = 1 << 20  # text bytes scanned at once; one longer text is scanned alone
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

@@ -26,6 +26,7 @@ from churnlens.session import checkpointed
 
 END_ID = 0
 NO_ID = -(1 << 63)   # stands for a null doc_id in the files
+ENCODE_BYTES = 4 << 20  # text bytes whose distinct words are looked up at once
 READ_IDS = 1 << 20   # ids handed on at once when files are read
 
 
@@ -55,7 +56,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array, most_words: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per slice of texts: all their ids, one text after the other, and how many each has."""
-        for part in scan_texts(column):
+        for part in scan_texts(column, ENCODE_BYTES):
             if len(self.row_of) > most_words:  # bounds memory; forgotten words are encoded again
                 self._clear()
             starts = split_starts(part.data, part.bounds)
