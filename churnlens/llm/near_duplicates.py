@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_groups
-from churnlens.llm.textscan import mix, scan_texts
+from churnlens.llm.textscan import mix, release_memory, scan_texts
 from churnlens.session import checkpointed
 
 SHINGLE = 5
@@ -109,6 +109,7 @@ def _walk(runs: int, depth: int, similarity: float):
                 row, node = _step(row, node, sketch, similarity)
             yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(row)), pa.array(node.view(np.int64))],
                                              ["text_key", "node"])
+        release_memory()
 
     return walk
 
@@ -135,7 +136,7 @@ def _meet(least_equal: int):
             first = np.flatnonzero(node[apart:] == node[:-apart]) if apart < len(node) else a[0]
             if not len(first):
                 break
-            for part in np.array_split(first, len(first) // 100_000 + 1):
+            for part in np.array_split(first, len(first) // 20_000 + 1):
                 alike = (sketch[part] == sketch[part + apart]).sum(axis=1) >= least_equal
                 a.append(part[alike])
                 b.append(part[alike] + apart)
@@ -156,6 +157,7 @@ def _meet(least_equal: int):
             yield link(*(x[:cut] for x in rows))
         if held:
             yield link(*held)
+        release_memory()
 
     return meet
 
@@ -242,6 +244,8 @@ def _compare(similarity: float):
             root = _local_roots(high - low, *np.nonzero(linked))
             found.append((key[low:high], key[low:high][root], linked @ copies[low:high]))
         a, b, n = map(np.concatenate, zip(*found))
+        del sets, found
+        release_memory()
         return pa.table({"a": a, "b": b, "n_links": n})
 
     return compare

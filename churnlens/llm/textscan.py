@@ -9,6 +9,7 @@ same in every process, so they can be compared across tasks.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20  # text bytes scanned at once; one longer text is scanned alone
+SLICE_BYTES = 1 << 19  # text bytes scanned at once; one longer text is scanned alone
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -149,6 +150,15 @@ def scan_texts(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
         starts = np.flatnonzero(begins)
         yield TextSlice(row, data, local, is_word, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, local))
         row = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker may wait idle beside others that need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
