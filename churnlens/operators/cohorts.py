@@ -70,3 +70,52 @@ SELECT region, bundle_name, customers::BIGINT AS customers, offers_shown, offers
   {sql_round("uptake", 4)} AS retention_uptake
 FROM g
 """
+
+
+def churn_by_network_quality(s: DataFrame) -> DataFrame:
+    """Per network-score band and monthly outage count: customers, actual churn rate and revenue at risk.
+
+    A band holds scores from its number to below the next. Rows without a score
+    or an outage count are left out; an unknown churn type counts as churned.
+    """
+    return (s.filter("avg_network_score is not null and outage_incidents_mo is not null")
+            .groupBy(F.floor("avg_network_score").cast("int").alias("network_band"), "outage_incidents_mo")
+            .agg(F.count(F.lit(1)).alias("customer_count"),
+                 round_even(F.avg(F.when(F.col("churn_type") == "Stayed", 0.0).otherwise(1.0)), 4).alias("churn_rate"),
+                 round_even(F.coalesce(exact_sum("revenue_at_risk"), F.lit(0.0)), 2).alias("total_revenue_at_risk")))
+
+
+CHURN_BY_NETWORK_QUALITY_SQL = SCORED_CTES + f"""
+SELECT floor(avg_network_score)::INTEGER AS network_band, outage_incidents_mo, count(*)::BIGINT AS customer_count,
+  {sql_round("avg(CASE WHEN churn_type = 'Stayed' THEN 0.0 ELSE 1.0 END)", 4)} AS churn_rate,
+  {sql_round("coalesce(sum(revenue_at_risk::DECIMAL(38,2))::DOUBLE, 0.0)", 2)} AS total_revenue_at_risk
+FROM s WHERE avg_network_score IS NOT NULL AND outage_incidents_mo IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def reconcile_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
+    """Subscribers without a score, scores without a subscriber, and scores from outdated figures."""
+    copied = ("monthly_arpu", "tenure_months", "signup_month")
+    a = subscribers.select("customer_id", F.struct(*copied).alias("a"))
+    b = scores.select("customer_id", F.struct(*copied).alias("b"))
+    stale = F.array_compact(F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in copied]))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    issue = F.when(F.col("b").isNull(), "unscored").when(F.col("a").isNull(), "unknown").when(F.size(stale) > 0, "outdated")
+    return (a.join(b, "customer_id", "full").select(
+        "customer_id", issue.alias("issue"), F.when(both, stale).otherwise(F.array().cast("array<string>")).alias("stale_columns"))
+        .filter("issue is not null"))
+
+
+RECONCILE_SCORES_SQL = SCORED_CTES + """
+, j AS (
+  SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, a.customer_id AS ka, b.customer_id AS kb,
+    list_filter([CASE WHEN a.monthly_arpu IS DISTINCT FROM b.monthly_arpu THEN 'monthly_arpu' END,
+      CASE WHEN a.tenure_months IS DISTINCT FROM b.tenure_months THEN 'tenure_months' END,
+      CASE WHEN a.signup_month IS DISTINCT FROM b.signup_month THEN 'signup_month' END], lambda x: x IS NOT NULL) AS stale
+  FROM subs a FULL JOIN (SELECT DISTINCT ON (customer_id) * FROM model_scores) b ON a.customer_id = b.customer_id
+)
+SELECT customer_id, CASE WHEN kb IS NULL THEN 'unscored' WHEN ka IS NULL THEN 'unknown' ELSE 'outdated' END AS issue,
+  CASE WHEN ka IS NULL OR kb IS NULL THEN []::VARCHAR[] ELSE stale END AS stale_columns
+FROM j WHERE ka IS NULL OR kb IS NULL OR len(stale) > 0
+"""

@@ -109,10 +109,22 @@ def scorecard_probability(subscribers: DataFrame, plans: DataFrame, contracts: D
 
 def label_churn(df: DataFrame, probability: str = "probability", subtype: str = "churn_subtype",
                 cutoff: float = 0.42) -> DataFrame:
-    """churn = probability >= cutoff; churners take their subtype label, others are 'Stayed'."""
-    churn = (F.col(probability) >= F.lit(cutoff)).cast("int")
-    return df.withColumn("churn", churn).withColumn(
-        "churn_type", F.when(F.col("churn") == 1, F.col(subtype)).otherwise(F.lit("Stayed")))
+    """churn = probability >= cutoff; churners take their kind of churn from `subtype`, others are 'Stayed'.
+
+    A churner whose subtype names no kind of churn gets none, and a null
+    probability gives null in both columns.
+    """
+    churn = F.col(probability) >= F.lit(cutoff)
+    kind = F.when(F.col(subtype).isin("Bundle_Switch", "Company_Churn"), F.col(subtype))
+    return df.withColumns({"churn": churn.cast("int"), "churn_type": F.when(churn, kind).when(~churn, F.lit("Stayed"))})
+
+
+LABEL_CHURN_SQL = SCORED_CTES + """
+SELECT customer_id, (churn_probability_score >= 0.42::DOUBLE)::INTEGER AS churn,
+  CASE WHEN churn_probability_score < 0.42::DOUBLE THEN 'Stayed'
+    WHEN churn_probability_score IS NOT NULL AND churn_type IN ('Bundle_Switch', 'Company_Churn') THEN churn_type END AS churn_type
+FROM subs
+"""
 
 
 def service_names(services: DataFrame) -> list[str]:

@@ -79,8 +79,7 @@ def audit_derived_columns(subscribers: DataFrame, regions: DataFrame, contracts:
         "contract_length_months": F.col("contract_length_months") != F.col("__months"),
         "data_usage_ratio": F.col("data_usage_ratio") != ratio,
         "total_data_used_gb_mo": F.col("total_data_used_gb_mo") != round_even(F.col("avg_daily_data_used_gb") * 30.0, 1),
-        "data_overuse_days_mo": F.col("data_overuse_days_mo") != F.when(ratio > 1, F.col("data_overuse_days_mo"))
-        .otherwise(F.lit(0)),
+        "data_overuse_days_mo": F.when(ratio <= 1, F.col("data_overuse_days_mo") != 0),
         "total_revenue_ltv": F.col("total_revenue_ltv") != round_even(
             F.col("monthly_arpu") * F.col("tenure_months").cast("double"), 0),
         "num_ott_platforms": F.col("num_ott_platforms") != token_count("ott_platforms"),
@@ -165,7 +164,7 @@ UNION ALL SELECT customer_id, 'data_usage_ratio' FROM j WHERE data_usage_ratio <
 UNION ALL SELECT customer_id, 'total_data_used_gb_mo' FROM j
   WHERE total_data_used_gb_mo <> {sql_round("avg_daily_data_used_gb * 30.0", 1)}
 UNION ALL SELECT customer_id, 'data_overuse_days_mo' FROM j
-  WHERE data_overuse_days_mo <> (CASE WHEN r > 1 THEN data_overuse_days_mo ELSE 0 END)
+  WHERE r <= 1 AND data_overuse_days_mo <> 0
 UNION ALL SELECT customer_id, 'total_revenue_ltv' FROM j
   WHERE total_revenue_ltv <> {sql_round("monthly_arpu * tenure_months", 0)}
 UNION ALL SELECT customer_id, 'num_ott_platforms' FROM j WHERE num_ott_platforms <> ntok

@@ -38,8 +38,8 @@ def overview_kpis(s: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return s.agg(
         n.alias("total_customers"),
-        round_even(F.count_if(F.col("predicted_churn_type") == CHURN_COMPANY) / n, 4).alias("company_churn_rate"),
-        round_even(F.count_if(F.col("predicted_churn_type") == CHURN_SWITCH) / n, 4).alias("bundle_switch_rate"),
+        round_even(F.try_divide(F.count_if(F.col("predicted_churn_type") == CHURN_COMPANY), n), 4).alias("company_churn_rate"),
+        round_even(F.try_divide(F.count_if(F.col("predicted_churn_type") == CHURN_SWITCH), n), 4).alias("bundle_switch_rate"),
         round_even(F.coalesce(exact_sum("revenue_at_risk"), F.lit(0.0)), 0).alias("total_revenue_at_risk"),
         round_even(F.avg("monthly_arpu"), 2).alias("avg_arpu"),
         round_even(F.avg("clv"), 2).alias("avg_clv"),

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import checkpointed
+
 _UNIT = float(2 ** 53)
 
 
@@ -44,7 +46,8 @@ def global_row_number(df: DataFrame, order_col: str, name: str = "row_no") -> Da
     one row per partition), so no window runs over all rows in one task.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, F.col(order_col)).withColumn("__part", F.spark_partition_id())
+    # Written once: ranges found anew for each use could differ, and rows would then get wrong numbers.
+    ranged = checkpointed(df.repartitionByRange(parts, F.col(order_col)).withColumn("__part", F.spark_partition_id()))
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
     local = F.row_number().over(Window.partitionBy("__part").orderBy(F.col(order_col))) - 1

@@ -36,7 +36,7 @@ def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, base_dir: str) -> ST.ModelRun:
-    return ST.trained(spark, base_dir, subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
+    return ST.trained(spark, subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
                       lookup(spark, base_dir, "ott_services"))
 
 
@@ -97,7 +97,8 @@ def run_balanced_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_train_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of the class-balanced forest."""
-    return _trained(spark, base_dir).table("test_predictions_forest").select(*PREDICTION_COLUMNS)
+    return ST.forest_predictions(spark, subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
+                                 lookup(spark, base_dir, "ott_services")).select(*PREDICTION_COLUMNS)
 
 
 def run_train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:

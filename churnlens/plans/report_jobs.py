@@ -9,7 +9,7 @@ from churnlens.operators import cohorts as CO
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.operators import segmentation as SG
-from churnlens.plans.inputs import lookup, scored, valued_scores
+from churnlens.plans.inputs import lookup, scored, scores, subscribers, valued_scores
 
 
 def run_top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,3 +204,12 @@ def run_churn_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_offer_response_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return CO.offer_response_rates(scored(spark, base_dir))
+
+
+def run_churn_by_network_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.churn_by_network_quality(scored(spark, base_dir))
+
+
+def run_reconcile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers to score again, with the reason."""
+    return CO.reconcile_scores(subscribers(spark, base_dir), scores(spark, base_dir))

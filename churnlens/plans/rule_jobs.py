@@ -90,3 +90,9 @@ def run_ingest_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "model_scores")
     path = write_table(ingest_model_scores(raw), f"{fresh_dir(spark, 'ingest_model_scores')}/model_scores")
     return spark.read.parquet(path)
+
+
+def run_label_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn flag and class of every subscriber, derived from the upstream risk score."""
+    return EN.label_churn(subscribers(spark, base_dir), "churn_probability_score", "churn_type").select(
+        "customer_id", "churn", "churn_type")

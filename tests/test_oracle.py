@@ -61,6 +61,8 @@ CASES = [
     (MJ.run_ordinal_encode, EN.ORDINAL_ENCODE_SQL),
     (J.run_churn_by_tenure_band, CO.CHURN_BY_TENURE_BAND_SQL),
     (J.run_offer_response_rates, CO.OFFER_RESPONSE_RATES_SQL),
+    (J.run_churn_by_network_quality, CO.CHURN_BY_NETWORK_QUALITY_SQL),
+    (J.run_reconcile_scores, CO.RECONCILE_SCORES_SQL), (RJ.run_label_churn, EN.LABEL_CHURN_SQL),
 ]
 
 # Service flags are checked by name, since their column order follows the service table's rows.
