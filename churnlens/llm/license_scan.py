@@ -58,7 +58,7 @@ def _telling_terms(vectors: dict[str, dict[str, float]], least: float) -> list[s
     telling = set()
     for vector in vectors.values():
         rest = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (-x[1], -len(x[0]), x[0])):  # long words are rarer in prose
             if rest < least ** 2:
                 break
             telling.add(term)
