@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_SIMILARITY = 0.7
@@ -66,6 +66,17 @@ def _telling_terms(vectors: dict[str, dict[str, float]], least: float) -> list[s
     return sorted(telling)
 
 
+def _may_reach(terms: Column, vectors: dict[str, dict[str, float]], least: float) -> Column:
+    """Whether a line with these terms can be similar enough to any notice.
+
+    However often a line repeats its terms, its cosine to a notice is at most
+    the length of the part of the notice's vector that the line shares.
+    """
+    squares = F.array(*[F.create_map(*[F.lit(x) for t, w in v.items() for x in (t, w * w)]) for v in vectors.values()])
+    shared = lambda notice: F.aggregate(terms, F.lit(0.0), lambda total, t: total + F.coalesce(notice[t], F.lit(0.0)))
+    return F.exists(squares, lambda notice: shared(notice) >= least ** 2 - 1e-6)
+
+
 def find_notices(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
                  least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """The licence notice of each file that has one: `path`, `license`, `similarity`.
@@ -75,18 +86,25 @@ def find_notices(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     """
     idf, vectors, other = _weights(notices)
     spark = files.sparkSession
-    terms = spark.sql("select * from values " + ", ".join(
-        f"('{t}', '{name}', {weight}D)" for name, vector in vectors.items() for t, weight in vector.items()) + " as t(term, license, weight)")
-    frequencies = spark.sql("select * from values " + ", ".join(f"('{t}', {w}D)" for t, w in idf.items()) + " as t(term, idf)")
+    names = sorted(vectors)
+    rows = ", ".join(f"('{t}', {w}D, array({', '.join(f'{vectors[n].get(t, 0.0)}D' for n in names)}))" for t, w in idf.items())
+    terms = spark.sql(f"select * from values {rows} as t(term, idf, shares)")
     telling = rf"(?i)\b({'|'.join(_telling_terms(vectors, least_similarity))})\b"
-    lines = files.filter(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "words")).filter(
-        F.col("words").rlike(telling))
+    known = F.array(*[F.lit(t) for t in idf])
+    # A line made at the explosion keeps its terms as a column, so they are extracted once.
+    candidates = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(telling)), lambda line: F.struct(
+        line.alias("words"), F.array_intersect(F.regexp_extract_all(F.lower(line), F.lit(f"({_TERM})")), known).alias("known")))
+    lines = files.filter(F.col("text").rlike(telling)).select("path", F.posexplode(candidates).alias("line", "c")).filter(
+        _may_reach(F.col("c.known"), vectors, least_similarity)).select("path", "line", "c.words")
     words = lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("words"), F.lit(f"({_TERM})"))).alias("term"))
     counted = words.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-    weighed = counted.join(F.broadcast(frequencies), "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(other)))
-    norms = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dots = weighed.join(F.broadcast(terms), "term").groupBy("path", "line", "license").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
-    return (dots.join(norms, ["path", "line"]).withColumn("similarity", F.round(F.col("dot") / F.col("norm"), 6))
+    weighed = counted.join(F.broadcast(terms), "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(other)))
+    compared = weighed.groupBy("path", "line").agg(
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
+        F.array(*[F.coalesce(F.sum(F.col("w") * F.col("shares")[i]), F.lit(0.0)) for i in range(len(names))]).alias("dots"))
+    return (compared.select("path", "norm", F.posexplode("dots").alias("notice", "dot"))
+            .select("path", F.array(*[F.lit(n) for n in names])[F.col("notice")].alias("license"),
+                    F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"))
             .filter(F.col("similarity") >= least_similarity)
             .groupBy("path").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
             .select("path", "best.license", (-F.col("best.col1")).alias("similarity")))
