@@ -1,8 +1,7 @@
 """Model jobs: split, encoders, learners, selection, scoring and attributions over a folder of tables.
 
-Jobs that need trained models share one training run per input folder and
-parameter set (see ``churnlens.ml.store``), so the forest and the boosted
-models are fitted once and reused by scoring and attribution.
+Fitted models are kept per training data and parameters (see ``churnlens.ml.store``),
+so scoring and attribution reuse them.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from churnlens.ml import metrics as MT
 from churnlens.ml import models as MD
 from churnlens.ml import store as ST
 from churnlens.ml import training as TR
-from churnlens.ml.attribution import explain
+from churnlens.ml.attribution import explain_subscribers
 from churnlens.ml.split import stratified_split
 from churnlens.operators.enrich import engineer_features, service_names
 from churnlens.operators.sampling import seeded_sample
@@ -35,9 +34,8 @@ def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return stratified_split(_frame(spark, base_dir)).filter(F.col("split") == "train")
 
 
-def _trained(spark: SparkSession, base_dir: str) -> ST.ModelRun:
-    return ST.trained(spark, subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
-                      lookup(spark, base_dir, "ott_services"))
+def _training_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"), lookup(spark, base_dir, "ott_services")
 
 
 def run_stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,13 +95,14 @@ def run_balanced_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_train_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of the class-balanced forest."""
-    return ST.forest_predictions(spark, subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
-                                 lookup(spark, base_dir, "ott_services")).select(*PREDICTION_COLUMNS)
+    run = ST.fitted(spark, *_training_tables(spark, base_dir), {"forest": None})["forest"]
+    return run.table("test_predictions").select(*PREDICTION_COLUMNS)
 
 
 def run_train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of the boosted model."""
-    return _trained(spark, base_dir).table("test_predictions_boosted").select(*PREDICTION_COLUMNS)
+    run = ST.fitted(spark, *_training_tables(spark, base_dir), {"boosted": None})["boosted"]
+    return run.table("test_predictions").select(*PREDICTION_COLUMNS)
 
 
 def run_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,33 +114,25 @@ def run_macro_f1(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_select_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = _trained(spark, base_dir)
-    return MT.select_model({"forest": run.table("test_predictions_forest"),
-                            "boosted": run.table("test_predictions_boosted")})
+    """Hold-out macro F1 of the forest and the boosted model, and which one wins."""
+    return run_train_churn_models(spark, base_dir)
 
 
 def run_train_churn_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train both learners, save the winner with its encoders; returns (model, macro_f1, is_winner)."""
-    return _trained(spark, base_dir).table("comparison")
+    """Train both learners and save them with their encoders; returns (model, macro_f1, is_winner)."""
+    return ST.compare(ST.fitted(spark, *_training_tables(spark, base_dir), {"forest": None, "boosted": None}))
 
 
 def run_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every subscriber with the saved model and write the predictions table."""
-    run = _trained(spark, base_dir)
-    preds = TR.score_customers(subscribers(spark, base_dir), lookup(spark, base_dir, "plan_rates"),
-                               lookup(spark, base_dir, "ott_services"), run.model_path)
+    tables = _training_tables(spark, base_dir)
+    preds = TR.score_customers(*tables, ST.trained(spark, *tables).model_path)
     path = write_table(preds, fresh_dir(spark, "predictions"))
     return spark.read.parquet(path)
 
 
 def run_explain_predictions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """Tree attributions of the saved model for a seeded sample of subscribers, written as a long table."""
-    run = _trained(spark, base_dir)
-    model, encoder = TR.load_bundle(spark, run.model_path)
-    sample = seeded_sample(subscribers(spark, base_dir), n, seed)
-    frame = engineer_features(sample, lookup(spark, base_dir, "ott_services"))
-    x = encoder.transform(frame, lookup(spark, base_dir, "plan_rates"))
-    names = [name for name, _ in encoder.layout()]
-    table = explain(spark, x, f"{run.model_path}/learner", model.kind, len(model.models), model.classes, names)
-    path = write_table(table, fresh_dir(spark, "attributions"))
-    return spark.read.parquet(path)
+    subs, plans, services = _training_tables(spark, base_dir)
+    table = explain_subscribers(seeded_sample(subs, n, seed), plans, services, ST.trained(spark, subs, plans, services).model_path)
+    return spark.read.parquet(write_table(table, fresh_dir(spark, "attributions")))
