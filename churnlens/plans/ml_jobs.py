@@ -19,8 +19,8 @@ from churnlens.ml.split import stratified_split
 from churnlens.operators.enrich import engineer_features, service_names
 from churnlens.operators.sampling import seeded_sample
 from churnlens.plans.inputs import lookup, scored, subscribers
-from churnlens.session import fresh_dir
-from churnlens.sources.sinks import write_table
+from churnlens.session import fresh_dir, tables_dir
+from churnlens.sources.sinks import publish_table, write_table
 
 
 PREDICTION_COLUMNS = ("customer_id", "predicted_churn_type", "p_bundle_switch", "p_company_churn", "p_stayed")
@@ -124,11 +124,10 @@ def run_train_churn_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every subscriber with the saved model and write the predictions table."""
+    """Score every subscriber with the saved model and publish the predictions as the current table."""
     tables = _training_tables(spark, base_dir)
     preds = TR.score_customers(*tables, ST.trained(spark, *tables).model_path)
-    path = write_table(preds, fresh_dir(spark, "predictions"))
-    return spark.read.parquet(path)
+    return publish_table(preds, tables_dir(spark), "predictions")
 
 
 def run_explain_predictions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:

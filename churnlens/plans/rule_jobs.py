@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.operators import enrich as EN
 from churnlens.operators import quality as Q
 from churnlens.plans.inputs import lookup, subscribers
-from churnlens.session import fresh_dir
+from churnlens.session import fresh_dir, tables_dir
 from churnlens.sources.ingest import ingest_model_scores, ingest_subscribers, validation_counts
-from churnlens.sources.sinks import write_table
+from churnlens.sources.sinks import publish_table, write_table
 from churnlens.sources.tables import read_table
 
 
@@ -68,16 +68,15 @@ def run_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ingest_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the export, write the latest row per subscriber, return the written table."""
+    """Validate the export, publish the latest row per subscriber as the current table, and return it."""
     raw = read_table(spark, base_dir, "subscribers")
     out = fresh_dir(spark, "ingest_subscribers")
     # The quality report and the table are independent jobs over the same export; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         report = pool.submit(write_table, validation_counts(raw).coalesce(1), f"{out}/validation")
-        table = pool.submit(write_table, ingest_subscribers(raw), f"{out}/subscribers")
+        table = pool.submit(publish_table, ingest_subscribers(raw), tables_dir(spark), "subscribers")
         report.result()
-        path = table.result()
-    return spark.read.parquet(path)
+        return table.result()
 
 
 def run_subscriber_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,10 +85,9 @@ def run_subscriber_quality_report(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def run_ingest_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write one score row per subscriber (old probability names accepted) and return it."""
+    """Publish one score row per subscriber (old probability names accepted) as the current table, and return it."""
     raw = read_table(spark, base_dir, "model_scores")
-    path = write_table(ingest_model_scores(raw), f"{fresh_dir(spark, 'ingest_model_scores')}/model_scores")
-    return spark.read.parquet(path)
+    return publish_table(ingest_model_scores(raw), tables_dir(spark), "model_scores")
 
 
 def run_label_churn(spark: SparkSession, base_dir: str) -> DataFrame:

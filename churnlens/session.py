@@ -62,6 +62,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """Where jobs publish the tables that others find by name."""
+    return f"{shared_dir(spark)}/tables"
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

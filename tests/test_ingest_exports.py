@@ -3,10 +3,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators.quality import audit_derived_columns
 from churnlens.plans.inputs import subscribers
 from churnlens.schema import SUBSCRIBERS
 from churnlens.sources.ingest import ingest_model_scores, ingest_subscribers, validation_counts
-from churnlens.sources.sinks import export_rows
+from churnlens.sources.sinks import current_table, export_rows, publish_table
 from churnlens.sources.tables import SchemaMismatch, conform, read_path, read_table
 
 
@@ -50,3 +51,19 @@ def test_export_round_trip_and_empty(spark, odd_dir):
     assert empty.count() == 0
     import os
     assert not os.path.exists(f"{folder}/none")
+
+
+def test_published_table_replaces_the_one_before(spark, tmp_path):
+    root = str(tmp_path)
+    before = publish_table(spark.range(5), root, "numbers")
+    publish_table(spark.range(3), root, "numbers")
+    assert current_table(spark, root, "numbers").count() == 3
+    assert before.count() == 5
+
+
+def test_audit_skips_usage_checks_without_usage(spark, small_dir):
+    subs = subscribers(spark, small_dir).withColumns(
+        {"avg_daily_data_used_gb": F.lit(None).cast("double"), "data_overuse_days_mo": F.lit(3)})
+    lookups = [read_table(spark, small_dir, t) for t in ("market_regions", "contract_terms", "season_calendar")]
+    failed = {r[0] for r in audit_derived_columns(subs, *lookups).select("check").distinct().collect()}
+    assert not failed & {"data_usage_ratio", "total_data_used_gb_mo", "data_overuse_days_mo"}

@@ -41,3 +41,9 @@ def test_correlations_of_empty_table_are_null(spark):
     got = R.correlation_matrix(_frame(spark, []), MEASURES).collect()
     assert len(got) == len(MEASURES) ** 2
     assert all(r.correlation is None for r in got)
+
+
+def test_overview_of_empty_table_is_one_row_of_zero_totals(spark):
+    empty = spark.createDataFrame([], "predicted_churn_type string, revenue_at_risk double, monthly_arpu double, clv double")
+    row, = R.overview_kpis(empty).collect()
+    assert row["total_customers"] == 0 and row["total_revenue_at_risk"] == 0 and row["company_churn_rate"] is None

@@ -21,6 +21,16 @@ def test_global_row_number_matches_sort(spark):
     assert sorted((r["n"], r["k"]) for r in rows) == list(enumerate(sorted(r["k"] for r in rows)))
 
 
+def test_global_row_number_of_a_large_wide_table(spark):
+    n = 150_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("k"), F.col("id").alias("a"), F.hex("id").alias("b")).repartition(9, "a")
+    rows = global_row_number(df, "k", "n")
+    for _ in range(2):
+        assert rows.filter("n = k and a * 7919 % 150000 = k and b = hex(a)").count() == n
+    thinned = [r for r in rows.collect() if r["n"] % 30 == 0]
+    assert sorted(r["k"] for r in thinned) == list(range(0, n, 30))
+
+
 def test_stratified_split_quotas(spark):
     # Made-up labels with uneven class sizes.
     data = [(f"C{i:05d}", "Stayed" if i % 10 < 7 else ("Company_Churn" if i % 10 < 9 else "Bundle_Switch"))
