@@ -12,6 +12,7 @@ from churnlens.operators.seasonality import insight_context
 from churnlens.plans.inputs import lookup, scored, subscribers
 from churnlens.session import fresh_dir
 from churnlens.streaming import jobs as S
+from churnlens.streaming.common import read_batches
 
 
 def run_stream_question_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def run_stream_reply_recommendations(spark: SparkSession, base_dir: str) -> Data
     run = fresh_dir(spark, "stream_reply_recommendations")
     lines, _failed = S.stream_reply_recommendations(spark, base_dir, f"{run}/out", f"{run}/checkpoint",
                                                     glob="advice_replies.parquet")
-    return spark.read.parquet(lines).drop("batch_id")
+    return read_batches(spark, lines)
 
 
 def run_stream_subscriber_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
@@ -19,28 +20,33 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str
     return reader.parquet(path)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def write_batch(df: DataFrame, root: str, batch_id: int, folds_earlier: bool = False) -> None:
+    """Add one micro-batch's rows to the table at root.
+
+    Every attempt writes to a folder of its own and then adds a line to the table's
+    log, so a replayed batch replaces the attempt before it without touching its
+    files. Rows that `folds_earlier` marks stand for all batches up to batch_id.
+    """
+    path = f"{root}/rows/{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    entry = df.sparkSession.range(1).select(
+        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folds_earlier).alias("folds_earlier"),
+        F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{root}/log")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output; a replay of the same batch replaces its own folder only."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def batch_paths(spark: SparkSession, root: str) -> list[str]:
+    """The folders that make up the table at root now, in batch order: the last fold and the batches after it."""
+    log = spark.read.parquet(f"{root}/log")
+    fold = F.coalesce(log.filter("folds_earlier").agg(F.max("batch_id").alias("b")).select("b").scalar(), F.lit(-1))
+    live = log.filter((F.col("batch_id") > fold) | (F.col("folds_earlier") & (F.col("batch_id") == fold)))
+    last = live.groupBy("batch_id").agg(F.max_by("path", "written_at").alias("path"))
+    return [r["path"] for r in last.orderBy("batch_id").collect()]
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """All written batches under root (optionally only those before a batch id), or None if none yet."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-        df = reader.parquet(root)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the table at root."""
+    return spark.read.parquet(*batch_paths(spark, root))
 
 
 def run_available(query_builder, checkpoint: str):

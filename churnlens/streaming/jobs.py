@@ -12,7 +12,7 @@ from churnlens.operators.scored import customer_value
 from churnlens.schema import ADVICE_QUESTIONS, ADVICE_REPLIES, MODEL_SCORES, SUBSCRIBERS
 from churnlens.session import checkpointed
 from churnlens.sources.ingest import latest_per_key
-from churnlens.streaming.common import read_batches, read_stream, run_available, write_batch
+from churnlens.streaming.common import batch_paths, read_batches, read_stream, run_available, write_batch
 
 
 def first_copies_once(questions: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def stream_question_prompts(spark: SparkSession, source: str, context: DataFrame
 
 
 def question_prompts_table(spark: SparkSession, out_root: str) -> DataFrame:
-    df = read_batches(spark, out_root)
-    return df.drop("batch_id")
+    return read_batches(spark, out_root)
 
 
 def stream_reply_recommendations(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -79,15 +78,19 @@ def stream_reply_recommendations(spark: SparkSession, source: str, out_dir: str,
 
 
 def stream_subscriber_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                             glob: str | None = None, max_files_per_trigger: int | None = None):
+                             glob: str | None = None, max_files_per_trigger: int | None = None,
+                             fold_every: int = 20):
     """Merge arriving export rows into the subscriber table by customer_id, newest export winning.
 
-    Each batch appends its newest row per subscriber as a change set; the
-    table is the newest row per subscriber over all change sets (merge on
-    read), and ``compact_subscribers`` folds the change sets into one table.
+    Each batch appends its newest row per subscriber as a change set, and the
+    table is the newest row per subscriber over all of them. Every `fold_every`
+    batches they are folded into one, so a reader merges few change sets
+    however long the stream has run.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_per_key(batch, "customer_id", "exported_at"), table_dir, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            write_batch(current_subscribers(spark, table_dir), table_dir, batch_id, folds_earlier=True)
 
     stream = read_stream(spark, source, SUBSCRIBERS, glob, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
@@ -96,14 +99,7 @@ def stream_subscriber_upsert(spark: SparkSession, source: str, table_dir: str, c
 
 def current_subscribers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged subscriber table: newest export per subscriber over all change sets."""
-    changes = read_batches(spark, table_dir, SUBSCRIBERS)
-    return latest_per_key(changes.drop("batch_id"), "customer_id", "exported_at")
-
-
-def compact_subscribers(spark: SparkSession, table_dir: str, out_path: str) -> str:
-    """Fold all change sets into one table at a new path."""
-    current_subscribers(spark, table_dir).write.parquet(out_path)
-    return out_path
+    return latest_per_key(read_batches(spark, table_dir), "customer_id", "exported_at")
 
 
 def stream_region_risk(spark: SparkSession, source: str, subscribers: DataFrame, out_dir: str, checkpoint: str,
@@ -136,9 +132,7 @@ def stream_region_risk(spark: SparkSession, source: str, subscribers: DataFrame,
 
 def region_risk_table(spark: SparkSession, snapshots: str) -> DataFrame:
     """The latest region snapshot as ranked, rounded region rows."""
-    snaps = read_batches(spark, snapshots)
-    latest = snaps.agg(F.max("batch_id").alias("b")).select("b").scalar()
-    rows = snaps.filter(F.col("batch_id") == latest)
+    rows = spark.read.parquet(batch_paths(spark, snapshots)[-1])
     rank = F.row_number().over(Window.orderBy(F.col("rar").desc_nulls_last(), F.col("region").asc()))
     return rows.select(
         F.col("region").alias("name"), rank.cast("int").alias("rank"), F.col("customer_count").cast("long"),

@@ -10,6 +10,7 @@ from churnlens.operators.seasonality import insight_context
 from churnlens.plans.inputs import lookup, scored, subscribers
 from churnlens.sources.tables import read_table
 from churnlens.streaming import jobs as S
+from churnlens.streaming.common import batch_paths, read_batches, write_batch
 
 
 def _write_parts(df, folder, order_col, parts, start=0):
@@ -73,11 +74,11 @@ def test_reply_stream_matches_batch_and_counts_failures(spark, odd_dir):
     _write_parts(replies, f"{run}/src", "reply_id", 3)
     lines, failed = S.stream_reply_recommendations(spark, f"{run}/src", f"{run}/out", f"{run}/ck",
                                                    glob="part-*.parquet", max_files_per_trigger=1)
-    got = spark.read.parquet(lines).drop("batch_id")
+    got = read_batches(spark, lines)
     want = RP.split_recommendations(replies)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    assert spark.read.parquet(failed).count() == replies.filter(F.col("reply_text").isNull()).count()
+    assert read_batches(spark, failed).count() == replies.filter(F.col("reply_text").isNull()).count()
 
 
 def test_subscriber_upsert_equals_ingest(spark, odd_dir):
@@ -85,7 +86,8 @@ def test_subscriber_upsert_equals_ingest(spark, odd_dir):
     raw = read_table(spark, odd_dir, "subscribers").withColumn("__pos", F.monotonically_increasing_id())
     _write_parts(raw.drop("__pos"), f"{run}/src", "exported_at", 3)
     table = S.stream_subscriber_upsert(spark, f"{run}/src", f"{run}/t", f"{run}/ck", glob="part-*.parquet",
-                                       max_files_per_trigger=1)
+                                       max_files_per_trigger=1, fold_every=2)
+    assert len(batch_paths(spark, table)) == 2  # the first two batches folded, and the third
     got = S.current_subscribers(spark, table)
     want = subscribers(spark, odd_dir)
     assert got.count() == want.count()
@@ -109,3 +111,15 @@ def test_region_risk_restart_counts_each_subscriber_once(spark, odd_dir):
             .select("name", "rank", "customer_count", "avg_churn_prob", "avg_arpu", "total_revenue_at_risk"))
     assert sorted(map(tuple, got.select("name", "customer_count", "total_revenue_at_risk").collect())) == \
         sorted(map(tuple, want.select("name", "customer_count", "total_revenue_at_risk").collect()))
+
+
+def test_replayed_batch_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-replay-") + "/t"
+    write_batch(spark.range(0, 5), root, 0)
+    write_batch(spark.range(5, 9), root, 1)
+    write_batch(spark.range(5, 9), root, 1)
+    assert sorted(r[0] for r in read_batches(spark, root).collect()) == list(range(9))
+    write_batch(read_batches(spark, root), root, 1, folds_earlier=True)
+    write_batch(spark.range(9, 10), root, 2)
+    assert len(batch_paths(spark, root)) == 2
+    assert sorted(r[0] for r in read_batches(spark, root).collect()) == list(range(10))
