@@ -36,12 +36,11 @@ def _call(client, prompt) -> tuple[str | None, str | None]:
 
 
 def generate_text(prompts: DataFrame, client_factory: Callable[[], Callable[[str], object]],
-                  prompt_col: str = "prompt", max_partitions: int | None = None,
-                  concurrency: int = 1) -> DataFrame:
+                  prompt_col: str = "prompt", tasks: int = 32, concurrency: int = 1) -> DataFrame:
     """Add ``response`` and ``error`` columns by calling the model once per prompt row.
 
-    The number of partitions can be bounded to limit concurrent tasks, and
-    ``concurrency`` calls run at a time within each task (model calls wait on
+    The prompts are spread evenly over ``tasks`` tasks, whatever partitions they
+    came in, and ``concurrency`` calls run at a time within each task (model calls wait on
     the network, so a few threads per task multiply throughput); replies keep
     the order of their prompts either way. The client must be safe to call
     from several threads when ``concurrency`` is above 1. Spark may retry a
@@ -50,7 +49,6 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], Callable[[str
     """
     schema = T.StructType(prompts.schema.fields + [T.StructField("response", T.StringType(), True),
                                                    T.StructField("error", T.StringType(), True)])
-    source = prompts.coalesce(max_partitions) if max_partitions else prompts
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -70,7 +68,7 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], Callable[[str
             if pool is not None:
                 pool.shutdown()
 
-    return source.mapInPandas(run, schema)
+    return prompts.repartition(tasks).mapInPandas(run, schema)
 
 
 class OfflineAdvisor:

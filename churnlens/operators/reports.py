@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numeric import churned, exact_sum, round_even
 from churnlens.operators.lookup import constant_table
 from churnlens.operators.scored import SCORED_CTES, sql_round
-from churnlens.session import checkpointed
+from churnlens.session import written_once
 
 CHURN_COMPANY, CHURN_SWITCH = "Company_Churn", "Bundle_Switch"
 
@@ -58,23 +58,21 @@ def churn_type_distribution(s: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, column: str = "monthly_arpu", bins: int = 30) -> DataFrame:
     """Equal-width bins from min to max; the last bin is closed; empty bins are kept.
 
-    Rows are first reduced to (value, count) by a partial aggregate, and that
-    table is checkpointed, so the input is scanned once; bounds and bins are
-    then computed from it. A value's bin is checked against the edges
+    The column is written once; its bounds, then the count per bin, are
+    aggregated from it without a shuffle of the values. A value's bin is checked against the edges
     themselves so that a value equal to an edge always opens the next bin.
     When min equals max the range is widened to min - 0.5 .. max + 0.5.
     """
     x = F.col(column).cast("double")
-    values = checkpointed(df.select(x.alias("v")).filter(F.col("v").isNotNull())
-                          .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    values = written_once(df.select(x.alias("v")).filter(F.col("v").isNotNull()), "histogram")
     stats = values.agg(F.min("v").alias("a"), F.max("v").alias("b")).select(
         F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
         F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi"))
     bounds = stats.select("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("width"))
     lo, width = bounds.select("lo").scalar(), bounds.select("width").scalar()
     with_bounds = values.withColumns({"__lo": lo, "__w": width})
-    counts = (with_bounds.select(_bin_of(F.col("v"), F.col("__lo"), F.col("__w"), bins).alias("bin"), "n")
-              .groupBy("bin").agg(F.sum("n").alias("count")))
+    counts = (with_bounds.select(_bin_of(F.col("v"), F.col("__lo"), F.col("__w"), bins).alias("bin"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).withColumns(
         {"__lo": lo, "__w": width})
     return (spine.join(counts, "bin", "left")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.session import checkpointed
+from churnlens.session import checkpointed, written_once
 
 _UNIT = float(2 ** 53)
 
@@ -23,9 +23,11 @@ def seeded_sample(df: DataFrame, n: int, seed: int = 42, key: str = "customer_id
     The rows with the n smallest hash values are kept. Instead of a global
     top-n over all rows (every partition would ship n candidates to one task),
     a hash threshold keeps about 1.2 n candidates first; the threshold is
-    widened until at least n rows pass, so the size is always exact.
+    widened until at least n rows pass, so the size is always exact. The rows
+    are written once, so that counting them does not compute them again.
     """
     u = hash_order(key, seed)
+    df = written_once(df, "sampled")
     total = df.count()
     if total <= n:
         return df

@@ -42,7 +42,7 @@ def run_split_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_generate_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model replies to every question prompt, written once so retried tasks never repeat calls."""
-    replies = G.generate_text(run_question_prompts(spark, base_dir), G.offline_advisor)
+    replies = G.generate_text(run_question_prompts(spark, base_dir), G.offline_advisor, concurrency=4)
     path = write_table(replies, fresh_dir(spark, "generate_text"))
     return spark.read.parquet(path)
 
@@ -54,7 +54,7 @@ def run_answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_advise_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four strategies per hotspot, split into display lines."""
-    replies = G.generate_text(run_hotspot_prompts(spark, base_dir), G.offline_advisor)
+    replies = G.generate_text(run_hotspot_prompts(spark, base_dir), G.offline_advisor, concurrency=4)
     path = write_table(replies, fresh_dir(spark, "advise_hotspots"))
     written = spark.read.parquet(path)
     lines = RP.split_lines(written.withColumn("reply_key", F.concat_ws("|", "hotspot_type", "hotspot_value")),

@@ -19,7 +19,7 @@ from churnlens.ml.split import stratified_split
 from churnlens.operators.enrich import engineer_features, service_names
 from churnlens.operators.sampling import seeded_sample
 from churnlens.plans.inputs import lookup, scored, subscribers
-from churnlens.session import fresh_dir, tables_dir
+from churnlens.session import fresh_dir, tables_dir, written_once
 from churnlens.sources.sinks import publish_table, write_table
 
 
@@ -53,23 +53,15 @@ def run_ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicators of every subscriber for the levels fitted on training rows, in long form."""
-    levels = EC.one_hot_levels(_train_rows(spark, base_dir))
-    subs = subscribers(spark, base_dir)
-    entries = []
-    for column, lv in levels.items():
-        for level in lv[1:]:
-            hit = F.col(column).isNull() if level is None else F.coalesce(F.col(column) == F.lit(level), F.lit(False))
-            entries.append(F.struct(F.lit(column).alias("column"), F.lit(level).cast("string").alias("level"),
-                                    hit.cast("int").alias("indicator")))
-    return subs.select("customer_id", F.explode(F.array(*entries)).alias("e")).select(
-        "customer_id", "e.column", "e.level", "e.indicator")
+    subs = written_once(subscribers(spark, base_dir).select("customer_id", "churn_type", *EC.ONE_HOT_COLUMNS))
+    return EC.one_hot_entries(subs, stratified_split(subs).filter(F.col("split") == "train"))
 
 
 def run_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled plain numeric features of every subscriber, by training mean and population sd."""
-    train = _train_rows(spark, base_dir)
+    frame = written_once(_frame(spark, base_dir))
+    train = stratified_split(frame).filter(F.col("split") == "train")
     scaler = EC.fit_scaler(train, EC.numeric_feature_columns(train))
-    frame = _frame(spark, base_dir)
     entries = [F.struct(F.lit(c).alias("feature"),
                         ((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias("scaled")) for c, (m, s) in scaler.items()]
     return frame.select("customer_id", F.explode(F.array(*entries)).alias("e")).select(

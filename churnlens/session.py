@@ -85,3 +85,14 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written_once(df, label: str = "rows"):
+    """df written as Parquet under the shared folder and read back (eager).
+
+    For large inputs that several branches of a plan read: the source is read
+    once, and each branch then reads only the columns it needs.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
