@@ -178,6 +178,22 @@ def test_licences_are_found_and_inherited(spark):
                      "a/c/COPYING": ("GPL-3.0", None), "a/c/d/z.py": ("GPL-3.0", "a/c"), "q.py": (None, None)}
 
 
+def test_licence_texts_headers_and_tags_are_found(spark):
+    """The real texts, with made-up owners and code around them."""
+    texts, headers = dict(license_scan.full_texts()), {}
+    for name, text in license_scan.HEADERS:
+        headers.setdefault(name, []).append(text)
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Body\n\n{text}", name) for name, text in texts.items()]
+    rows += [(f"{name}/{i}.c", f"/*\n * prog.c - sorts things\n *\n * Copyright 2020 Some Body\n *\n * {text.replace('. ', '.\n *\n * ')}\n */\nint x;\n",
+              name) for name, found in headers.items() for i, text in enumerate(found)]
+    rows += [("MIT/x.py", "".join(f"# {line}\n" for line in texts["MIT"].splitlines()) + "import os\n" * 300, "MIT"),
+             ("tag/a.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("tag/b.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+             ("tag/c.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"), ("BSD-3-Clause/src/y.py", "code", "BSD-3-Clause"),
+             ("tag/d.py", "# one\n" * 50_000, None), ("tag/e.txt", "The software that we use is free for all of you to copy and change.", None)]
+    found = {r.path: r.license for r in license_scan.scan_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert found == {path: name for path, _, name in rows}
+
+
 def test_token_totals_count_a_batch_once(spark):
     schema, store = "source string, lang string, tokenizer string, n_tokens long", fresh_dir(spark, "totals")
     old = spark.createDataFrame([("web", "en", "v1", 5), ("web", "en", "v1", 7), (None, "de", "v1", 2)], schema)
