@@ -24,11 +24,14 @@ LEAST_PAGES = 3  # pages a host needs before a text found on all of them counts
 # Elements whose text is never part of the article.
 _FURNITURE = {"aside", "button", "canvas", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
               "script", "select", "style", "svg", "template", "textarea", "title"}
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Classes, ids and roles that name page furniture. Only whole names count: "has-sidebar" describes a page, it is not a sidebar.
+_FURNITURE_NAMES = re.compile(
+    r"(?:^|\s)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?(?:[_-](?:area|form|list|section))?|"
+    r"cookies?(?:[_-](?:banner|bar|consent|notice))?|consent|disqus(?:_thread)?|masthead|menu|modal|"
+    r"(?:(?:main|page|site)[_-])?(?:footer|menu|nav|navbar|navigation|sidebar)|newsletter(?:[_-](?:form|signup))?|notices?|popup|promo\w*|"
+    r"related(?:[_-](?:articles|content|posts))?|share(?:[_-](?:bar|buttons|links))?|sharing|social(?:[_-](?:links|media|share))?|"
+    r"sponsor\w*|subscribe|toolbar|widget)(?:$|\s)", re.IGNORECASE)
+_NEVER_FURNITURE = {"article", "body", "html", "main"}  # these hold the text, whatever they are called
 _ARTICLE = {"article", "main"}
 _BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
            "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
@@ -76,7 +79,8 @@ def _read_page(html: str) -> tuple[list[str], list[tuple[str, str]]]:
             names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(rest)))) if rest else ""
             tag_token = f"<{name} {names}>"
             page_header = name == "header" and not article
-            open_tags.append((name, hidden or page_header or name in _FURNITURE or bool(names and _FURNITURE_WORDS.search(names)),
+            named = bool(names) and name not in _NEVER_FURNITURE and bool(_FURNITURE_NAMES.search(names))
+            open_tags.append((name, hidden or page_header or name in _FURNITURE or named,
                               article or (tag_token if name in _ARTICLE else "")))
             tags.append(tag_token)
         hidden, article = open_tags[-1][1:] if open_tags else (False, "")

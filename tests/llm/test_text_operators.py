@@ -159,6 +159,15 @@ def test_main_text_of_pages(spark):
     assert found == {**{i: f"T {i}\n\na & b c" for i in range(4)}, 10: "", 11: "Just text", **{20 + i: f"story {i}" for i in range(4)}}
 
 
+def test_names_that_describe_a_page_do_not_hide_it(spark):
+    rows = [(1, "<body class='has-sidebar'><article class='post comments-open'><p>story</p><div class='site-nav'>Home</div></article></body>"),
+            (2, "<html class='menu'><body class='no-sidebar'><main id='share'>story<div class='big sidebar'>ads</div></main></body></html>"),
+            (3, "<body class='sidebar'><div class='no-comments'>story</div><div class='related-posts'>more</div></body>")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://blog.example/' as url", "html")
+    assert {r.page_id: r.text for r in page_text.extract_main_text(pages.filter("page_id < 3")).collect()} == {1: "story", 2: "story"}
+    assert page_text.extract_main_text(pages.filter("page_id = 3")).first().text == "story"
+
+
 def test_leaked_benchmark_items(spark, docs):
     items = {1: prose(50, 25) + ". " + prose(51, 6), 2: prose(52, 40).replace("é", "e"), 3: None}
     rows = [(1, f"{prose(60, 200)} {items[1]} {prose(61, 80)}"), (2, items[2].upper()), (3, prose(62, 300)), (4, None)]
