@@ -12,9 +12,12 @@ from churnlens.llm import (
     decontaminate,
     near_duplicates,
     page_text,
+    phrases,
     quality,
+    repeated_lines,
     repeated_passages,
     shards,
+    token_alignment,
     token_files,
     token_rollup,
 )
@@ -101,3 +104,20 @@ def run_token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     token_rollup.commit_batch(store, "load", token_rollup.inserts(counts))
     token_rollup.commit_batch(store, "copies", token_rollup.deletes(counts.join(copies, "doc_id", "left_semi")))
     return token_rollup.totals(spark, store)
+
+
+def run_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most, counted over all documents."""
+    return phrases.mine_phrases(read(spark, base_dir, "documents"))
+
+
+def run_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines that many documents share from all but one; a digest stands for the text left."""
+    return repeated_lines.drop_repeated_lines(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level BPE and a sentencepiece vocabulary in every document."""
+    return token_alignment.align_tokenizers(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))

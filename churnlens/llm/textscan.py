@@ -10,6 +10,7 @@ same in every process, so they can be compared across tasks.
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19  # text bytes scanned at once; one longer text is scanned alone
+LONG_SPAN = 512        # bytes; longer spans are hashed one by one
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -34,9 +36,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)  # keeps n of eight bytes
+
+
+def bytes_except(separators: bytes) -> np.ndarray:
+    """Per byte value: whether it belongs to words that the given bytes separate."""
+    table = np.ones(256, dtype=bool)
+    table[list(separators)] = False
+    return table
+
+
+_IS_WORD = bytes_except(b" \t\n\x0b\x0c\r")
 
 
 class _Powers:
@@ -56,21 +66,27 @@ class _Powers:
         return cls.up, cls.down
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = SLICE_BYTES) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for each of the ascending, disjoint spans."""
-    out = np.empty(len(starts), dtype=np.uint64)
-    i = 0
-    while i < len(starts):
-        low = int(starts[i])
-        j = max(i + 1, int(np.searchsorted(ends, low + step, side="right")))
-        part = data[low:int(ends[j - 1])]
-        up, down = _Powers.of(len(part) + 1)
-        sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
-        first, last = starts[i:j] - low, ends[i:j] - low
-        out[i:j] = (sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)
-        i = j
-    return mix(out)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for each span.
+
+    Eight bytes at a time are stirred into the hashes of all spans that still have
+    some. Each step can be undone, so spans that differ in one place never clash,
+    and no pattern of letters makes longer ones clash.
+    """
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64))
+    long = np.flatnonzero(sizes > LONG_SPAN)
+    for i in long.tolist():
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    left = np.flatnonzero((sizes > 0) & (sizes <= LONG_SPAN))
+    at, rest = starts[left], sizes[left]
+    while len(left):
+        out[left] = mix(out[left] ^ (eight_from[at] & _FIRST_BYTES[np.minimum(rest, 8)]))
+        more = rest > 8
+        left, at, rest = left[more], at[more] + 8, rest[more] - 8
+    return out
 
 
 def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -131,7 +147,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds
 
 
-def scan_texts(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
+def scan_texts(column: pa.Array, limit: int = SLICE_BYTES, word_bytes: np.ndarray = _IS_WORD) -> Iterator[TextSlice]:
     """Cut a text column into slices of whole texts of about `limit` bytes and find their words."""
     raw, bounds = text_buffers(column)
     row, n = 0, len(bounds) - 1
@@ -139,7 +155,7 @@ def scan_texts(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1)
         stop = min(stop, n)
         data, local = raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
-        is_word = _IS_WORD[data]
+        is_word = word_bytes[data]
         begins, ends = is_word.copy(), is_word.copy()
         begins[1:] &= ~is_word[:-1]
         ends[:-1] &= ~is_word[1:]
@@ -165,10 +181,3 @@ def count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set between each two neighbouring bounds."""
     at = np.flatnonzero(flags)
     return np.diff(np.searchsorted(at, bounds))
-
-
-def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum of the values between each two neighbouring bounds (0 for none)."""
-    sums = np.zeros(len(values) + 1, dtype=np.result_type(values.dtype, np.int64))
-    np.cumsum(values, out=sums[1:])
-    return np.diff(sums[bounds])
