@@ -23,6 +23,10 @@ from churnlens.llm.textscan import release_memory, text_buffers
 from churnlens.llm.token_files import WordEncoder, expand
 from churnlens.session import checkpointed, written_once
 
+ENCODE_BYTES = 2 << 20    # text bytes whose distinct words are looked up at once
+ALIGN_BYTES = 1 << 18     # text bytes whose tokens are aligned at once
+LINK_BYTES = 4 << 20      # bytes of links (8 each) counted or looked up at once
+KNOWN_WORDS = 150_000     # distinct words whose tokens a task remembers
 FREQUENT_PAIRS = 1 << 19  # pairs whose counts every task gets (8 bytes and a flag each); others are joined
 
 
@@ -84,26 +88,41 @@ def group_tokens(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(True, starts[1:] >= reach[:-1])[:len(starts)]) - 1
 
 
-def _align(model_a: str, model_b: bytes) -> Callable:
+def _slices(column: pa.Array, limit: int) -> Iterator[slice]:
+    """Rows whose values have about `limit` bytes together, or one longer value."""
+    _, bounds = text_buffers(column)
+    row = 0
+    while row < len(column):
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1)
+        yield slice(row, stop)
+        row = stop
+
+
+def _align(model_a: str, model_b: bytes, tokens_a: list[bytes], tokens_b: list[bytes]) -> Callable:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         encoder, pieces = WordEncoder(model_a, "<i8"), SentencePieceProcessor(model_proto=model_b)
-        vocabulary = (_Vocabulary(byte_level_tokens(model_a)), _Vocabulary(piece_tokens(model_b)))
+        vocabulary = (_Vocabulary(tokens_a), _Vocabulary(tokens_b))
         for batch in batches:
             text = pc.fill_null(batch.column("text"), "")
-            spaced = pc.binary_join_element_wise(" ", text, "")
-            row = 0
-            for ids_a, counts_a in encoder.encode(spaced):
-                part = slice(row, row + len(counts_a))
-                found = pieces.encode(text[part].to_pylist(), num_threads=1)
-                counts_b = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-                ids_b = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(counts_b.sum()))
-                del found
-                columns = _align_texts(spaced[part], (ids_a, ids_b), (counts_a, counts_b), vocabulary)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *columns],
-                                                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
-                row = part.stop
+            for known in _slices(text, ENCODE_BYTES):
+                spaced = pc.binary_join_element_wise(" ", text[known], "")
+                encoded = list(encoder.encode(spaced, KNOWN_WORDS))
+                ids_a, n_a = (np.concatenate(x) for x in zip(*encoded))
+                first = 0
+                for rows in _slices(spaced, ALIGN_BYTES):
+                    part = slice(known.start + rows.start, known.start + rows.stop)
+                    found = pieces.encode(text[part].to_pylist(), num_threads=1)
+                    n_b = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+                    ids_b = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(n_b.sum()))
+                    own = ids_a[first:first + int(n_a[rows].sum())]
+                    columns = _align_texts(spaced[rows], (own, ids_b), (n_a[rows], n_b), vocabulary)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *columns],
+                                                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+                    first += len(own)
+            release_memory()
+        del encoder, pieces, vocabulary
         release_memory()
 
     return align
@@ -150,10 +169,19 @@ def _align_texts(texts: pa.Array, ids: tuple, counts: tuple, vocabulary: tuple)
             pa.Array.from_buffers(pa.binary(), len(usable), [None, pa.py_buffer(link_bounds), pa.py_buffer(links.astype("<i8"))])]
 
 
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, all their links, and where those of each row begin."""
     for batch in batches:
-        data, bounds = text_buffers(batch.column("links"))
-        pairs, n = np.unique(data[bounds[0]:bounds[-1]].view("<i8"), return_counts=True)
+        for rows in _slices(batch.column("links"), LINK_BYTES):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            data, bounds = text_buffers(part.column("links"))
+            yield part, data[bounds[0]:bounds[-1]].view("<i8"), (bounds - bounds[0]) // 8
+    release_memory()
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, links, _ in _links(batches):
+        pairs, n = np.unique(links, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
 
@@ -172,15 +200,13 @@ def _score_links(frequent) -> Callable:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = frequent.value
-        for batch in batches:
-            data, bounds = text_buffers(batch.column("links"))
-            links, bounds = data[bounds[0]:bounds[-1]].view("<i8"), (bounds - bounds[0]) // 8
+        for part, links, bounds in _links(batches):
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
             known = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
             sums = [np.concatenate([[0], np.cumsum(np.where(known, x[at] if len(x) else 0, 0))])[bounds] for x in (best, n)]
             rare = np.concatenate([[0], np.cumsum(~known)])[bounds].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), *(pa.array(np.diff(x)) for x in sums), pa.ListArray.from_arrays(pa.array(rare), pa.array(links[~known]))],
+                [part.column("row"), *(pa.array(np.diff(x)) for x in sums), pa.ListArray.from_arrays(pa.array(rare), pa.array(links[~known]))],
                 ["row", "n_best", "count_sum", "rare"])
 
     return score
@@ -203,12 +229,12 @@ def align_tokenizers(docs: DataFrame, model_a: str, model_b: str, frequent_pairs
         a = file.read()
     with open(model_b, "rb") as file:
         b = file.read()
-    spark = docs.sparkSession
+    spark, tokens_b = docs.sparkSession, piece_tokens(b)
     aligned = written_once(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _align(a, b), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary")
+            _align(a, b, byte_level_tokens(a), tokens_b), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary")
         .withColumn("row", F.monotonically_increasing_id()), "token-links")
-    pairs = checkpointed(count_pairs(aligned, len(piece_tokens(b))))
+    pairs = checkpointed(count_pairs(aligned, len(tokens_b)))
     top = pairs.orderBy(F.desc("n"), "pair").limit(frequent_pairs).toArrow().sort_by("pair")
     frequent = spark.sparkContext.broadcast(tuple(top.column(c).to_numpy() for c in ("pair", "n", "best")))
     scored = aligned.select("row", "links").mapInArrow(
