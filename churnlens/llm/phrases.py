@@ -29,6 +29,7 @@ LEAST_COUNT = 10
 CONTAINED_PERCENT = 50  # a phrase goes if a longer one makes up this share of its occurrences
 TOP = 2000
 
+RANKING_GROUPS = 16
 SLICE_BYTES = 4 << 20   # text bytes whose words and pairs are counted at once
 RANKED = 2048           # the most frequent symbols, which get numbers; 4 x 4 tiles
 TILE = 512
@@ -131,8 +132,14 @@ class _Tiles:
 
 
 def _rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (pair_ids(left, right), left, right, n)],
-                                      ["id", "left", "right", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (left, right, n)], ["left", "right", "n"])
+
+
+def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the ids by which pairs are symbols of the next level."""
+    for batch in batches:
+        left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_ids(left, right).view(np.int64)), *batch.columns], ["id", "left", "right", "n"])
 
 
 def _count_neighbours(levels: list) -> Callable:
@@ -191,8 +198,9 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     for _ in range(2):
         levels.append(spark.sparkContext.broadcast(_Frequent(counts[-1])))
         counts.append(checkpointed(
-            texts.mapInArrow(_count_neighbours(levels), "id long, left long, right long, n long")
-            .groupBy("id", "left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)))
+            texts.mapInArrow(_count_neighbours(levels), "left long, right long, n long")
+            .groupBy("left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+            .mapInArrow(_name_pairs, "id long, left long, right long, n long")))
     pairs, triples = counts[1:]
 
     first, last = words.select(F.col("id").alias("left"), "lang", F.col("n").alias("l")), words.select(F.col("id").alias("right"), F.col("n").alias("r"))
@@ -210,13 +218,16 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
            .select("lang", F.col("left").alias("w1"), F.col("right").alias("w2"), F.lit(None).cast("long").alias("w3"),
                    F.col("n").alias("a"), "l", "r", _score("n", "l", "r").alias("score")))
 
-    by_lang = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    best = two.unionByName(three).withColumn("place", F.rank().over(by_lang)).filter(F.col("place") <= top)
+    # The best of each of a fixed number of groups hold the best of all, so a language's last task reads a bounded number.
+    best = two.unionByName(three).withColumn("group", F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(RANKING_GROUPS)))
+    for groups in (["lang", "group"], ["lang"]):
+        by_score = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"))
+        best = best.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top)
     for column in ("w1", "w2", "w3"):
         best = best.join(words.select(F.col("id").alias(column), F.col("word").alias(f"{column}_text")), column, "left")
     phrase = F.concat_ws(" ", "w1_text", "w2_text", "w3_text")
     totals = counted.filter("word is null").select("lang", F.col("n").alias("total"))
     return (best.withColumn("phrase", phrase)
-            .withColumn("rank", F.row_number().over(by_lang.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long"))
+            .withColumn("rank", F.row_number().over(by_score.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long"))
             .filter(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
