@@ -1,5 +1,7 @@
 """Dashboard reports over the scored table S: overview, explorer and segment risk.
 
+Summaries take S or its summary cube (``churnlens.operators.cube``) and give the same figures.
+
 Each report is one scan of S with a partial (map-side) aggregate, so only one
 row per group and partition crosses the shuffle; a hot region holding a third
 of all rows costs no more than any other group. Sums of fixed-decimal money
@@ -11,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.numeric import churned, exact_sum, round_even
+from churnlens.functions.numeric import round_even
+from churnlens.operators.cube import measures, predicted_counts
 from churnlens.operators.lookup import constant_table
 from churnlens.operators.scored import SCORED_CTES, sql_round
 from churnlens.session import written_once
@@ -35,20 +38,20 @@ FACETS = ("region", "plan_tier", "contract_type", "bundle_name")
 
 def overview_kpis(s: DataFrame) -> DataFrame:
     """Customers, predicted churn and switch rates, revenue at risk, mean ARPU and CLV (one row)."""
-    n = F.count(F.lit(1))
+    m = measures(s)
     return s.agg(
-        n.alias("total_customers"),
-        round_even(F.try_divide(F.count_if(F.col("predicted_churn_type") == CHURN_COMPANY), n), 4).alias("company_churn_rate"),
-        round_even(F.try_divide(F.count_if(F.col("predicted_churn_type") == CHURN_SWITCH), n), 4).alias("bundle_switch_rate"),
-        round_even(F.coalesce(exact_sum("revenue_at_risk"), F.lit(0.0)), 0).alias("total_revenue_at_risk"),
-        round_even(F.avg("monthly_arpu"), 2).alias("avg_arpu"),
-        round_even(F.avg("clv"), 2).alias("avg_clv"),
+        F.coalesce(m.count, F.lit(0)).alias("total_customers"),
+        round_even(F.try_divide(m.company_churn, m.count), 4).alias("company_churn_rate"),
+        round_even(F.try_divide(m.bundle_switch, m.count), 4).alias("bundle_switch_rate"),
+        round_even(F.coalesce(m.revenue_at_risk, F.lit(0.0)), 0).alias("total_revenue_at_risk"),
+        round_even(m.arpu, 2).alias("avg_arpu"),
+        round_even(m.clv, 2).alias("avg_clv"),
     )
 
 
 def churn_type_distribution(s: DataFrame) -> DataFrame:
     """Share of each predicted class among all rows of S; absent classes have no row."""
-    counts = s.groupBy("predicted_churn_type").agg(F.count(F.lit(1)).alias("n"))
+    counts = predicted_counts(s)
     total = F.sum("n").over(Window.partitionBy())
     return (counts.withColumn("share", round_even(F.col("n") / total, 4))
             .filter(F.col("predicted_churn_type").isNotNull())
@@ -92,7 +95,7 @@ def _bin_of(x, lo, width, bins):
 def churn_rate_by(s: DataFrame, dim: str = "contract_type") -> DataFrame:
     """Actual churn rate (label not 'Stayed'; null counts as churned) per non-null value of dim."""
     return (s.filter(F.col(dim).isNotNull()).groupBy(F.col(dim).alias("value"))
-            .agg(round_even(F.avg(churned()), 4).alias("churn_rate")))
+            .agg(round_even(measures(s).churn_rate, 4).alias("churn_rate")))
 
 
 def correlation_matrix(s: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
@@ -129,10 +132,9 @@ def correlation_matrix(s: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame
 
 def top_regions(s: DataFrame, k: int = 10) -> DataFrame:
     """The k regions with the most revenue at risk, with mean ARPU and customer count."""
+    m = measures(s)
     per_region = (s.filter(F.col("region").isNotNull()).groupBy("region")
-                  .agg(exact_sum("revenue_at_risk").alias("total"),
-                       F.avg("monthly_arpu").alias("avg_arpu"),
-                       F.count(F.lit(1)).alias("customer_count")))
+                  .agg(m.revenue_at_risk.alias("total"), m.arpu.alias("avg_arpu"), m.count.alias("customer_count")))
     top = per_region.orderBy(F.col("total").desc_nulls_last(), F.col("region").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("total").desc_nulls_last(), F.col("region").asc()))
     return top.select(rank.cast("int").alias("rank"), "region",
@@ -147,12 +149,12 @@ def segment_risk(s: DataFrame, dims=SEGMENT_DIMENSIONS) -> DataFrame:
     One grouping-sets pass computes every dimension together; ranks are taken
     within each dimension over the small aggregated result.
     """
-    dims = list(dims)
+    dims, m = list(dims), measures(s)
     grouped = s.groupingSets([[d] for d in dims], *dims).agg(
-        F.count(F.lit(1)).alias("customer_count"),
-        F.avg(F.coalesce(F.col("p_company_churn"), F.lit(0.0))).alias("avg_churn_prob"),
-        F.avg("monthly_arpu").alias("avg_arpu"),
-        exact_sum("revenue_at_risk").alias("total"),
+        m.count.alias("customer_count"),
+        m.churn_prob.alias("avg_churn_prob"),
+        m.arpu.alias("avg_arpu"),
+        m.revenue_at_risk.alias("total"),
         F.grouping_id(*dims).alias("__gid"),
     )
     n = len(dims)
@@ -177,7 +179,7 @@ def segment_risk(s: DataFrame, dims=SEGMENT_DIMENSIONS) -> DataFrame:
 def top_risk_region(s: DataFrame) -> DataFrame:
     """The region with the most revenue at risk (first name on ties) and that amount."""
     per_region = (s.filter(F.col("region").isNotNull()).groupBy("region")
-                  .agg(exact_sum("revenue_at_risk").alias("total")))
+                  .agg(measures(s).revenue_at_risk.alias("total")))
     return (per_region.orderBy(F.col("total").desc_nulls_last(), F.col("region").asc()).limit(1)
             .select("region", round_even("total", 0).alias("revenue_at_risk")))
 
@@ -185,7 +187,7 @@ def top_risk_region(s: DataFrame) -> DataFrame:
 def best_worst_bundle(s: DataFrame) -> DataFrame:
     """Bundles with the lowest and the highest actual churn rate; ties go to the first name."""
     rates = (s.filter(F.col("bundle_name").isNotNull()).groupBy("bundle_name")
-             .agg(F.avg(churned()).alias("rate")))
+             .agg(measures(s).churn_rate.alias("rate")))
     return rates.agg(
         F.min_by("bundle_name", F.struct(F.col("rate"), F.col("bundle_name"))).alias("best_bundle"),
         F.min_by("bundle_name", F.struct((-F.col("rate")).alias("r"), F.col("bundle_name"))).alias("worst_bundle"),
@@ -227,11 +229,12 @@ def facet_options(rows: DataFrame, facets=FACETS) -> DataFrame:
 
 def filtered_summary(rows: DataFrame) -> DataFrame:
     """Count, actual churn percent, mean ARPU and network score; no row for empty input."""
+    m = measures(rows)
     return (rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        round_even(F.avg(churned()) * 100.0, 1).alias("churn_pct"),
-        round_even(F.avg("monthly_arpu"), 0).alias("avg_arpu"),
-        round_even(F.avg("avg_network_score"), 1).alias("avg_network_score"),
+        m.count.alias("total"),
+        round_even(m.churn_rate * 100.0, 1).alias("churn_pct"),
+        round_even(m.arpu, 0).alias("avg_arpu"),
+        round_even(m.network_score, 1).alias("avg_network_score"),
     ).filter(F.col("total") > 0))
 
 

@@ -1,8 +1,8 @@
 """Build all dashboard report documents from the input tables, and read sections back.
 
 The scored table is written once to the output folder and every section is
-computed from that written table, so the join runs once and later sections
-do not recompute ingestion; this also cuts the lineage, so a lost executor
+computed from that written table or from its summary cube, so the join runs
+once and summaries read S only once; this also cuts the lineage, so a lost executor
 costs at most one section. Each section is a folder of JSON lines next to a
 schema file; summary sections are single files, customer-level sections stay
 partitioned.
@@ -21,6 +21,7 @@ from churnlens.operators import campaigns as C
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.operators import segmentation as SG
+from churnlens.operators.cube import summary_cube
 from churnlens.operators.scored import customer_value, join_scores
 from churnlens.session import fresh_dir
 from churnlens.sources.sinks import write_table
@@ -28,25 +29,26 @@ from churnlens.sources.sinks import write_table
 REPORTS = ("overview", "explorer", "segmentation", "segment_risk", "retention", "bundle", "seasonal", "context")
 
 
-def report_sections(s: DataFrame, p: DataFrame, catalog: DataFrame, calendar: DataFrame) -> dict:
-    """(report, section) -> (DataFrame, is_customer_level) for every report section."""
+def report_sections(s: DataFrame, p: DataFrame, cube: DataFrame, catalog: DataFrame, calendar: DataFrame) -> dict:
+    """(report, section) -> (DataFrame, is_customer_level) for every report section; summaries come from the cube."""
     ups = C.upsell_scores(s, catalog)
     moves = C.bundle_moves(ups)
     flows = C.flows_of_moves(moves)
     nodes = C.nodes_of_moves(moves)
-    monthly = SE.monthly_seasonality(s, calendar)
+    monthly = SE.monthly_seasonality(cube, calendar)
     return {
-        ("overview", "kpis"): (R.overview_kpis(s), False),
-        ("overview", "churn_distribution"): (R.churn_type_distribution(s), False),
+        ("overview", "kpis"): (R.overview_kpis(cube), False),
+        ("overview", "churn_distribution"): (R.churn_type_distribution(cube), False),
         ("overview", "arpu_histogram"): (R.histogram(s, "monthly_arpu", 30), False),
-        ("overview", "top_regions"): (R.top_regions(s), False),
-        ("overview", "churn_by_contract"): (R.churn_rate_by(s, "contract_type"), False),
+        ("overview", "top_regions"): (R.top_regions(cube), False),
+        ("overview", "churn_by_contract"): (R.churn_rate_by(cube, "contract_type"), False),
         ("overview", "correlation"): (R.correlation_matrix(s), False),
         ("explorer", "rows"): (R.explorer_rows(s), True),
-        ("explorer", "facets"): (R.facet_options(R.explorer_rows(s)), False),
+        ("explorer", "facets"): (R.facet_options(cube), False),
         ("segmentation", "points"): (SG.segmentation_points(p), False),
         ("segmentation", "medians"): (SG.risk_value_medians(p), False),
         ("segmentation", "quadrants"): (SG.sampled_quadrant_summary(p), False),
+        # From all rows: exact sums and sums of doubles can round the mean of two probabilities differently.
         ("segment_risk", "segments"): (R.segment_risk(s), False),
         ("retention", "base"): (C.retention_base(p), True),
         ("bundle", "scores"): (ups, True),
@@ -54,8 +56,8 @@ def report_sections(s: DataFrame, p: DataFrame, catalog: DataFrame, calendar: Da
         ("bundle", "nodes"): (nodes, False),
         ("bundle", "links"): (C.flow_links(flows, nodes), False),
         ("seasonal", "monthly"): (monthly, False),
-        ("seasonal", "quarterly"): (SE.quarterly_seasonality(s, calendar), False),
-        ("context", "insights"): (SE.insight_context(s, calendar), False),
+        ("seasonal", "quarterly"): (SE.quarterly_seasonality(cube, calendar), False),
+        ("context", "insights"): (SE.insight_context(cube, calendar), False),
     }
 
 
@@ -69,7 +71,8 @@ def write_reports(spark: SparkSession, subscribers: DataFrame, scores: DataFrame
     s_path = write_table(join_scores(subscribers, scores), f"{out_dir}/_scored")
     p_path = write_table(customer_value(scores), f"{out_dir}/_valued_scores")
     s, p = spark.read.parquet(s_path), spark.read.parquet(p_path)
-    sections = report_sections(s, p, catalog, calendar)
+    cube = spark.read.parquet(write_table(summary_cube(s), f"{out_dir}/_summary_cube"))
+    sections = report_sections(s, p, cube, catalog, calendar)
 
     def write(item):
         (report, section), (df, customer_level) = item
