@@ -1,7 +1,7 @@
 """Column functions: rounding, formatting, token lists and record serialisation."""
 
 from churnlens.functions.numeric import (
-    round_even, exact_sum, churned, share, safe_ratio,
+    round_even, exact_sum, churned, has_left,
 )
 from churnlens.functions.text import (
     compact_currency, percent, grouped_number, customer_key, pack_tokens, token_list,

@@ -37,11 +37,6 @@ def churned(churn_type="churn_type") -> Column:
     return F.when(_col(churn_type).eqNullSafe(F.lit("Stayed")), F.lit(0)).otherwise(F.lit(1))
 
 
-def share(flag) -> Column:
-    """Mean of a 0/1 column as a double: the share of rows where it is 1."""
-    return F.avg(_col(flag).cast("double"))
-
-
-def safe_ratio(num, den) -> Column:
-    """num / den, null when den is zero or null."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+def has_left(churn_type="churn_type") -> Column:
+    """Whether the actual label says that the subscriber left the company; a missing label does not."""
+    return F.coalesce(_col(churn_type) == "Company_Churn", F.lit(False))

@@ -121,9 +121,9 @@ def retention_plot_sample(eligible: DataFrame, max_rows: int = 5000) -> DataFram
 def stride_sample(df: DataFrame, max_rows: int = 5000, order: str = "customer_id") -> DataFrame:
     """All rows when n <= max_rows, else the rows whose 0-based position in ``order`` is a multiple of
     ceil(n / max_rows); positions are computed in parallel (see ``global_row_number``)."""
-    n = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    numbered = global_row_number(df, order, "__row")  # reads df once; the count comes from the rows it wrote
+    n = numbered.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     step = F.greatest(F.ceil(n / F.lit(float(max_rows))), F.lit(1))
-    numbered = global_row_number(df, order, "__row")
     return numbered.filter(F.pmod(F.col("__row"), step) == 0).select(*df.columns)
 
 

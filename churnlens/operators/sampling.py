@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.session import checkpointed, written_once
+from churnlens.session import checkpointed
 
 _UNIT = float(2 ** 53)
+MERGE_TASKS = 16
 
 
 def hash_order(key: str, seed: int):
@@ -17,27 +16,22 @@ def hash_order(key: str, seed: int):
     return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
 
 
+def _first_in_each_partition(df: DataFrame, n: int, *order) -> DataFrame:
+    row_in_partition = F.col("__id").bitwiseAND((1 << 33) - 1)  # the lower bits of monotonically_increasing_id
+    return (df.sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
+            .filter(row_in_partition < n).drop("__id"))
+
+
 def seeded_sample(df: DataFrame, n: int, seed: int = 42, key: str = "customer_id") -> DataFrame:
     """Exactly min(n, rows) rows without replacement, chosen by a seeded hash of the key.
 
-    The rows with the n smallest hash values are kept. Instead of a global
-    top-n over all rows (every partition would ship n candidates to one task),
-    a hash threshold keeps about 1.2 n candidates first; the threshold is
-    widened until at least n rows pass, so the size is always exact. The rows
-    are written once, so that counting them does not compute them again.
+    The rows with the n smallest hash values are kept, in one pass: every
+    partition keeps its n smallest, a few tasks do so again with what those kept,
+    and the last one reads only their results.
     """
-    u = hash_order(key, seed)
-    df = written_once(df, "sampled")
-    total = df.count()
-    if total <= n:
-        return df
-    fraction = min(1.0, (1.2 * n + 10.0 * math.sqrt(n) + 100.0) / total)
-    while True:
-        candidates = df.filter(u < F.lit(fraction))
-        if fraction >= 1.0 or candidates.count() >= n:
-            break
-        fraction = min(1.0, fraction * 2.0)
-    return candidates.orderBy(u, F.col(key)).limit(n)
+    order = (hash_order(key, seed), F.col(key))
+    kept = _first_in_each_partition(df, n, *order)
+    return _first_in_each_partition(kept.repartition(MERGE_TASKS), n, *order).orderBy(*order).limit(n)
 
 
 def global_row_number(df: DataFrame, order_col: str, name: str = "row_no") -> DataFrame:

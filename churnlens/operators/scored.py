@@ -44,13 +44,6 @@ def join_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     return joined.select(*order, *SCORE_ADDED_COLUMNS, "revenue_at_risk", "clv")
 
 
-def attach_probability(df: DataFrame, scores: DataFrame, column: str = "p_company_churn") -> DataFrame:
-    """Add a probability column by key when df lacks it; unmatched rows get null."""
-    if column in df.columns:
-        return df
-    return df.join(scores.select("customer_id", column), "customer_id", "left")
-
-
 def with_global_stats(df: DataFrame, aggs: dict) -> DataFrame:
     """Put table-wide scalars (name -> aggregate column) on every row as scalar subqueries.
 

@@ -62,3 +62,13 @@ def run_advise_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     return (written.select(F.concat_ws("|", "hotspot_type", "hotspot_value").alias("reply_key"),
                            "hotspot_type", "hotspot_value", "error")
             .join(lines, "reply_key", "left").drop("reply_key"))
+
+
+def run_unanswered_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions to ask again: those that never got a usable reply."""
+    return RP.unanswered_questions(P.first_copies(read_table(spark, base_dir, "advice_questions")), read_table(spark, base_dir, "advice_replies"))
+
+
+def run_rejected_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotspot replies to request again, as they are not four numbered strategies and nothing else."""
+    return RP.rejected_advice(read_table(spark, base_dir, "advice_replies"))

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from churnlens.ml import encoders as EC
 from churnlens.ml import metrics as MT
 from churnlens.ml import models as MD
 from churnlens.ml import store as ST
 from churnlens.ml import training as TR
-from churnlens.ml.attribution import explain_subscribers
+from churnlens.ml.attribution import churn_drivers, explain_subscribers, top_reasons
 from churnlens.ml.split import stratified_split
+from churnlens.operators.campaigns import retention_base, retention_eligible
 from churnlens.operators.enrich import engineer_features, service_names
 from churnlens.operators.sampling import seeded_sample
-from churnlens.plans.inputs import lookup, scored, subscribers
-from churnlens.session import fresh_dir, tables_dir, written_once
-from churnlens.sources.sinks import publish_table, write_table
+from churnlens.operators.targeting import score_drift
+from churnlens.plans.inputs import lookup, scored, scores, subscribers
+from churnlens.session import tables_dir, written_once
+from churnlens.sources.sinks import current_table, publish_table
 
 
 PREDICTION_COLUMNS = ("customer_id", "predicted_churn_type", "p_bundle_switch", "p_company_churn", "p_stayed")
@@ -111,19 +114,55 @@ def run_select_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_train_churn_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train both learners and save them with their encoders; returns (model, macro_f1, is_winner)."""
-    return ST.compare(ST.fitted(spark, *_training_tables(spark, base_dir), {"forest": None, "boosted": None}))
+    """Train both learners, save them with their encoders and make the better one current; returns (model, macro_f1, is_winner)."""
+    runs = ST.fitted(spark, *_training_tables(spark, base_dir), {"forest": None, "boosted": None})
+    ST.choose(runs)
+    return ST.compare(runs)
 
 
-def run_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every subscriber with the saved model and publish the predictions as the current table."""
+def _fresh_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = _training_tables(spark, base_dir)
-    preds = TR.score_customers(*tables, ST.trained(spark, *tables).model_path)
-    return publish_table(preds, tables_dir(spark), "predictions")
+    return TR.score_customers(*tables, ST.current_or_trained(spark, *tables).model_path)
 
 
-def run_explain_predictions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    """Tree attributions of the saved model for a seeded sample of subscribers, written as a long table."""
+def run_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every subscriber with the current model and publish the predictions as the current table."""
+    return publish_table(_fresh_scores(spark, base_dir), tables_dir(spark), "predictions")
+
+
+def run_score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the delivered scores with a fresh scoring of the same subscribers by the current model."""
+    return score_drift(scores(spark, base_dir), _fresh_scores(spark, base_dir))
+
+
+def run_retention_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every subscriber worth a retention offer by fresh scores: what raises their risk of leaving most."""
     subs, plans, services = _training_tables(spark, base_dir)
-    table = explain_subscribers(seeded_sample(subs, n, seed), plans, services, ST.trained(spark, subs, plans, services).model_path)
-    return spark.read.parquet(write_table(table, fresh_dir(spark, "attributions")))
+    model = ST.current_or_trained(spark, subs, plans, services).model_path
+    eligible = written_once(retention_eligible(retention_base(TR.score_customers(subs, plans, services, model)))
+                            .select("customer_id", "churn_prob"), "eligible")
+    reasons = top_reasons(subs.join(eligible, "customer_id", "left_semi"), plans, services, model)
+    return reasons.join(eligible, "customer_id").select("customer_id", "rank", "feature", "value", "churn_prob")
+
+
+def _attributions(spark: SparkSession, base_dir: str, n: int, seed: int, again: bool) -> DataFrame:
+    """The attribution table of this data; computed when asked to, or when there is none yet."""
+    subs, plans, services = _training_tables(spark, base_dir)
+    name = f"attributions-{TR.model_key(TR.data_digest(subs, plans, services), {'n': n, 'seed': seed})}"
+    if not again:
+        try:
+            return current_table(spark, tables_dir(spark), name)
+        except AnalysisException:
+            pass
+    model = ST.current_or_trained(spark, subs, plans, services).model_path
+    return publish_table(explain_subscribers(seeded_sample(subs, n, seed), plans, services, model), tables_dir(spark), name)
+
+
+def run_explain_predictions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """Tree attributions of the current model for a seeded sample of subscribers, written as a long table."""
+    return _attributions(spark, base_dir, n, seed, again=True)
+
+
+def run_churn_drivers(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """Rank the model's features by their saved attributions to each class."""
+    return churn_drivers(_attributions(spark, base_dir, n, seed, again=False))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import campaigns as C
 from churnlens.operators import cohorts as CO
+from churnlens.operators import outlook as OU
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.operators import segmentation as SG
+from churnlens.operators import targeting as TA
 from churnlens.plans.inputs import lookup, scored, scores, subscribers, valued_scores
+from churnlens.session import written_once
 
 
 def run_top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def run_period_delta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_risk_value_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SG.risk_value_medians(valued_scores(spark, base_dir))
+    return SG.risk_value_medians(written_once(valued_scores(spark, base_dir).select("p_company_churn", "monthly_arpu")))
 
 
 def run_approx_risk_value_medians(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,3 +216,36 @@ def run_churn_by_network_quality(spark: SparkSession, base_dir: str) -> DataFram
 def run_reconcile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers to score again, with the reason."""
     return CO.reconcile_scores(subscribers(spark, base_dir), scores(spark, base_dir))
+
+
+def run_survival_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of subscribers still there after each month of tenure, per contract type."""
+    return OU.survival_curves(subscribers(spark, base_dir))
+
+
+def run_forecast_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every remaining subscriber is expected to pay over the next twelve months."""
+    subs = written_once(subscribers(spark, base_dir).select("customer_id", "contract_type", "tenure_months", "monthly_arpu", "churn_type"))
+    return OU.forecast_revenue(subs, OU.survival_curves(subs))
+
+
+def run_retention_offer_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of subscribers that accepted retention offers keep, against similar subscribers who declined."""
+    return OU.retention_offer_effect(subscribers(spark, base_dir))
+
+
+def run_churn_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual leavers in each tenth of subscribers by predicted risk."""
+    return TA.churn_lift(scored(spark, base_dir))
+
+
+def run_calibrate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leaving probabilities corrected to what really happened at each score."""
+    s = scored(spark, base_dir).select("customer_id", "p_company_churn", "monthly_arpu", "churn_type")
+    return TA.calibrate_scores(written_once(s))
+
+
+def run_campaign_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One campaign for every subscriber on the retention or the upgrade list."""
+    retention = run_retention_eligible(spark, base_dir).join(subscribers(spark, base_dir), "customer_id", "left_semi")
+    return TA.campaign_plan(retention, run_upsell_eligible(spark, base_dir), scores(spark, base_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import enrich as EN
 from churnlens.operators import quality as Q
+from churnlens.operators.history import subscriber_history
 from churnlens.plans.inputs import lookup, subscribers
 from churnlens.session import fresh_dir, tables_dir
 from churnlens.sources.ingest import ingest_model_scores, ingest_subscribers, validation_counts
@@ -94,3 +95,10 @@ def run_label_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn flag and class of every subscriber, derived from the upstream risk score."""
     return EN.label_churn(subscribers(spark, base_dir), "churn_probability_score", "churn_type").select(
         "customer_id", "churn", "churn_type")
+
+
+def run_subscriber_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every exported version of each subscriber with all columns; returns what changed when."""
+    history = subscriber_history(read_table(spark, base_dir, "subscribers"))
+    return publish_table(history, tables_dir(spark), "subscriber_history").select(
+        "customer_id", "version", "valid_from", "valid_to", "changed_columns")
