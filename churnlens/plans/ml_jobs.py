@@ -146,15 +146,15 @@ def run_retention_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _attributions(spark: SparkSession, base_dir: str, n: int, seed: int, again: bool) -> DataFrame:
-    """The attribution table of this data; computed when asked to, or when there is none yet."""
+    """The attribution table of this data and the current model; computed when asked to, or when there is none yet."""
     subs, plans, services = _training_tables(spark, base_dir)
-    name = f"attributions-{TR.model_key(TR.data_digest(subs, plans, services), {'n': n, 'seed': seed})}"
+    model = ST.current_or_trained(spark, subs, plans, services).model_path
+    name = f"attributions-{TR.model_key(TR.data_digest(subs, plans, services), {'model': model, 'n': n, 'seed': seed})}"
     if not again:
         try:
             return current_table(spark, tables_dir(spark), name)
         except AnalysisException:
             pass
-    model = ST.current_or_trained(spark, subs, plans, services).model_path
     return publish_table(explain_subscribers(seeded_sample(subs, n, seed), plans, services, model), tables_dir(spark), name)
 
 

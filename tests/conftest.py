@@ -1,5 +1,6 @@
 import glob
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -9,7 +10,9 @@ from churnlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(8, app="churnlens-tests", shuffle_partitions=8)
+    # A folder of their own: tests train small models, which jobs must not take for the current one.
+    return local_session(8, app="churnlens-tests", shuffle_partitions=8,
+                         extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="churnlens-tests-")})
 
 
 @pytest.fixture(scope="session")
