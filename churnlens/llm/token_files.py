@@ -51,25 +51,23 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.row_of: dict[int, int] = {}
-        self.ids, self.lengths, self.n_ids = [], [], 0
+        self.ids_of: dict[int, np.ndarray] = {}
 
     def encode(self, column: pa.Array, most_words: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per slice of texts: all their ids, one text after the other, and how many each has."""
         for part in scan_texts(column, ENCODE_BYTES):
-            if len(self.row_of) > most_words:  # bounds memory; forgotten words are encoded again
+            if len(self.ids_of) > most_words:  # bounds memory; forgotten words are encoded again
                 self._clear()
             starts = split_starts(part.data, part.bounds)
             ends = np.append(starts[1:], len(part.data))[:len(starts)]
             words, first, which = np.unique(hash_spans(part.data, starts, ends), return_index=True, return_inverse=True)
             keys = words.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self.row_of]
+            rows = list(map(self.ids_of.get, keys))
+            new = [i for i, row in enumerate(rows) if row is None]
             raw = part.data.tobytes()
             texts = [raw[starts[first[i]]:ends[first[i]]].decode() for i in new]
             for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.row_of[keys[i]] = len(self.ids)
-                self.ids.append(np.array(found.ids, dtype=self.dtype))
-            rows = [self.ids[self.row_of[key]] for key in keys]
+                rows[i] = self.ids_of[keys[i]] = np.array(found.ids, dtype=self.dtype)
             sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
             pool = np.concatenate(rows) if rows else np.empty(0, dtype=self.dtype)
             yield expand(pool, np.cumsum(sizes) - sizes, sizes, which), np.add.reduceat(
