@@ -231,3 +231,32 @@ def test_pipeline_keeps_columns(spark, docs, tmp_path):
         assert kept.columns == docs.columns
     ids = {r.doc_id for r in kept.collect()}
     assert 1 in ids and not ids & {2, 3, 6, 7, 8, 9, 10, 14}
+
+
+def test_template_text_of_each_layout_is_left_out(spark):
+    """A host without article elements that mixes two layouts, and one that repeats a line within its articles."""
+    rows = [(i, f"<body class='post-{i}'><div class='news'><p>Daily news</p><p>report {i}</p><p>All rights reserved</p></div></body>") for i in range(4)]
+    rows += [(i, f"<body class='post-{i}'><div class='shop'><p>Free delivery</p><p>offer {i}</p></div></body>") for i in range(4, 8)]
+    layouts = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://mixed.example/' as url", "html")
+    assert {r.page_id: r.text for r in page_text.extract_main_text(layouts).collect()} == {
+        i: f"report {i}" if i < 4 else f"offer {i}" for i in range(8)}
+    rows = [(i, f"<article><p>Tell a friend</p><p>A much longer story, number {i}</p></article>") for i in range(4)]
+    articles = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://blog.example/' as url", "html")
+    assert {r.text for r in page_text.extract_main_text(articles).collect()} == {f"A much longer story, number {i}" for i in range(4)}
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    rows = [(i, f"<nav>{i}</nav><article><h1>Title</h1><p>story</p></article>") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://copies.example/' as url", "html")
+    assert {r.text for r in page_text.extract_main_text(pages).collect()} == {"Title\n\nstory"}
+
+
+def test_frames_adverts_comments_and_teasers(spark):
+    rows = [(1, "<form action='/'><div><h1>Title</h1><p>story</p></div></form>"), (2, "<p>story</p><form>Search <input></form>"),
+            (3, "<div class='widget'><p>story</p></div><div class='ad-slot'>buy</div><div class='reader-comments'>me too</div>"),
+            (4, "<main><h1>Title</h1><article><p>A long story</p></article><article><p>More</p></article></main>"), (5, ""), (6, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "concat('http://h', page_id) as url", "html", "1 as host", "2 as part")
+    found = [(r.page_id, r.text) for r in page_text.extract_main_text(pages.unionAll(pages)).orderBy("page_id").collect()]
+    expected = {1: "Title\n\nstory", 2: "story", 3: "story", 4: "Title\n\nA long story", 5: "", 6: ""}
+    assert found == [pair for pair in expected.items() for _ in range(2)]
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
