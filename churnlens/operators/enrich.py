@@ -174,10 +174,10 @@ def feature_columns(columns, label: str = "churn_type", drop=DROPPED_FOR_FEATURE
     return [c for c in columns if c not in drop and c not in ("customer_id", label)]
 
 
-def engineer_features(subscribers: DataFrame, services: DataFrame) -> DataFrame:
-    """The model's feature frame: id and label aside, engineered flags and ratios added."""
+def engineer_features(subscribers: DataFrame, services: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model's feature frame: id, label and the columns to keep aside, engineered flags and ratios added."""
     return subscribers.select(
-        "customer_id", "churn_type", *feature_columns(subscribers.columns),
+        "customer_id", "churn_type", *keep, *feature_columns(subscribers.columns),
         irregular_recharge_flag().alias("is_irregular_recharge"),
         *ratio_features(),
         *ott_flag_columns(service_names(services)),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.operators import behaviour as BE
 from churnlens.operators import campaigns as C
 from churnlens.operators import cohorts as CO
+from churnlens.operators import drift as DR
 from churnlens.operators import outlook as OU
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
@@ -249,3 +251,13 @@ def run_campaign_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One campaign for every subscriber on the retention or the upgrade list."""
     retention = run_retention_eligible(spark, base_dir).join(subscribers(spark, base_dir), "customer_id", "left_semi")
     return TA.campaign_plan(retention, run_upsell_eligible(spark, base_dir), scores(spark, base_dir))
+
+
+def run_behaviour_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six segments of subscribers with similar spending, usage and service experience."""
+    return BE.behaviour_segments(subscribers(spark, base_dir))
+
+
+def run_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature has moved between earlier and later exports."""
+    return DR.feature_drift(subscribers(spark, base_dir), lookup(spark, base_dir, "ott_services"))
