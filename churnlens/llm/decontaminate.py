@@ -14,7 +14,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,31 @@ def _parts(question: list[int], answer: list[int]) -> tuple[set[tuple], set[tupl
     return _triples(question), _triples(question[min(0, len(answer) - LEAST_ANSWER) or len(question):] + answer)
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 weights depend on, over all items of a benchmark, however many are in memory at once."""
+
+    items: int = 0
+    words: int = 0
+    longest: int = 0  # words of the longest item
+    found: Counter = field(default_factory=Counter)  # items that hold each term
+
+    def add(self, rows: list[tuple[int, str, str]]) -> ItemStatistics:
+        """Count items given as (id, question, answer); those without words are left out."""
+        for _, question, answer in _item_words(rows):
+            words = question + answer
+            self.items += 1
+            self.words += len(words)
+            self.longest = max(self.longest, len(words))
+            self.found.update(set(words))
+        return self
+
+
+def _item_words(rows: list[tuple[int, str, str]]) -> list[tuple[int, list[int], list[int]]]:
+    texts = [(i, _words(q).tolist(), _words(a).tolist()) for i, q, a in rows]
+    return sorted(((i, q, a) for i, q, a in texts if q or a), key=lambda x: (len(x[1]) + len(x[2]), x[0]))
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of items: postings by term, with the highest weight per block of items."""
@@ -78,29 +104,27 @@ class ItemIndex:
     longest: int            # words of the longest item
 
 
-def build_index(rows: list[tuple[int, str, str]]) -> ItemIndex | None:
-    """Index items given as (id, question, answer); those without words are left out."""
-    texts = [(i, _words(q).tolist(), _words(a).tolist()) for i, q, a in rows]
-    texts = sorted(((i, q, a) for i, q, a in texts if q or a), key=lambda x: (len(x[1]) + len(x[2]), x[0]))
+def build_index(rows: list[tuple[int, str, str]], statistics: ItemStatistics | None = None) -> ItemIndex | None:
+    """Index items given as (id, question, answer), by the statistics of all items if these are a part of them."""
+    texts = _item_words(rows)
     if not texts:
         return None
+    statistics = statistics or ItemStatistics().add(rows)
+    found, mean = statistics.found, statistics.words / statistics.items
     counts = [Counter(q + a) for _, q, a in texts]
-    found = Counter(t for c in counts for t in c)
-    mean = sum(c.total() for c in counts) / len(counts)
-    terms = np.array(sorted(found), dtype=np.uint64)
+    terms = np.array(sorted({t for c in counts for t in c}), dtype=np.uint64)
     place = {t: k for k, t in enumerate(terms.tolist())}
     highest = np.zeros((len(terms), math.ceil(len(texts) / BLOCK_ITEMS)), dtype=np.float32)
     postings: list[list[tuple[int, float]]] = [[] for _ in terms]
     for item, count in enumerate(counts):
         norm = K1 * (1 - B + B * count.total() / mean)
-        weight = {t: math.log(1 + (len(texts) - found[t] + 0.5) / (found[t] + 0.5)) * n * (K1 + 1) / (n + norm)
+        weight = {t: math.log(1 + (statistics.items - found[t] + 0.5) / (found[t] + 0.5)) * n * (K1 + 1) / (n + norm)
                   for t, n in count.items()}
         own = sum(weight.values())
         for t, w in weight.items():
             postings[place[t]].append((item, w / own))
             highest[place[t], item // BLOCK_ITEMS] = max(highest[place[t], item // BLOCK_ITEMS], w / own)
-    return ItemIndex([(i, *_parts(q, a)) for i, q, a in texts], terms, highest, postings,
-                     max(len(q) + len(a) for _, q, a in texts))
+    return ItemIndex([(i, *_parts(q, a)) for i, q, a in texts], terms, highest, postings, statistics.longest)
 
 
 class _Lookup:
@@ -199,12 +223,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
         items = benchmark.select("item_id", F.coalesce("text", F.lit("")), F.lit(None).cast("string"))
     items = items.toDF("item_id", "question", "answer").filter("item_id is not null")
     n_parts = max(1, math.ceil(items.count() / index_items))
+
+    @lru_cache(maxsize=1)
+    def part(k: int) -> list[tuple[int, str, str]]:
+        return [(r.item_id, *(split_item(r.question) if r.answer is None else (r.question, r.answer)))
+                for r in items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == k).collect()]
+
+    statistics = ItemStatistics()
+    for k in range(n_parts):
+        statistics.add(part(k))
     result = None
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, {RESULT}"
     for k in range(n_parts):
-        rows = [(r.item_id, *(split_item(r.question) if r.answer is None else (r.question, r.answer)))
-                for r in items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == k).collect()]
-        index = build_index(rows)
+        index = build_index(part(k), statistics)
         if index is not None:
             found = docs.select("doc_id", "text").mapInArrow(_find(index, least_score, least_overlap), schema)
             result = found if result is None else result.unionAll(found)

@@ -70,6 +70,7 @@ _GRANT = r"(?i)licen[cs]|permission|permitted|redistribut"
 _BETWEEN_PARAGRAPHS = r"\n[^a-zA-Z0-9\n]*(?=\n)"
 _LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([-_.].*)?$"
 _TERM = r"[a-z0-9]+"
+_WHOLE_FILE = -1  # number of the passage that is the whole text of a file
 
 
 @cache
@@ -142,7 +143,10 @@ def _shares_enough(terms: Column, idf: dict[str, float], vectors: list[dict[str,
 
 
 def _most_similar(passages: DataFrame, templates: tuple[tuple[str, str], ...], least: float) -> DataFrame:
-    """Templates' licences that passages (`path`, `passage`, `words`) are similar enough to: `path`, `license`, `similarity`."""
+    """Templates' licences that passages (`path`, `passage`, `words`) are similar enough to.
+
+    Returns `path`, `passage`, `template` (its number), `license` and `similarity`.
+    """
     idf, vectors, other = _weights(templates)
     terms = passages.sparkSession.createDataFrame(
         pa.table({"term": list(idf), "idf": list(idf.values()), "shares": [[v.get(t, 0.0) for v in vectors] for t in idf]}))
@@ -152,8 +156,8 @@ def _most_similar(passages: DataFrame, templates: tuple[tuple[str, str], ...], l
     compared = weighed.groupBy("path", "passage").agg(
         F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
         F.array(*[F.coalesce(F.sum(F.col("w") * F.col("shares")[i]), F.lit(0.0)) for i in range(len(vectors))]).alias("dots"))
-    return (compared.select("path", "norm", F.posexplode("dots").alias("template", "dot"))
-            .select("path", F.array(*[F.lit(name) for name, _ in templates])[F.col("template")].alias("license"),
+    return (compared.select("path", "passage", "norm", F.posexplode("dots").alias("template", "dot"))
+            .select("path", "passage", "template", F.array(*[F.lit(name) for name, _ in templates])[F.col("template")].alias("license"),
                     F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"))
             .filter(F.col("similarity") >= least))
 
@@ -180,7 +184,8 @@ def _licence_passages(files: DataFrame, texts: tuple[tuple[str, str], ...], leas
     similar = lambda text: F.exists(F.array(F.array_intersect(F.split(F.lower(text), "[^a-z0-9]+"), known)),
                                     lambda terms: _shares_enough(terms, idf, vectors, least))
     candidates = F.filter(passages, lambda text: text.rlike(_GRANT) & similar(text))
-    return files.filter(F.col("text").rlike(_GRANT)).select("path", F.posexplode(candidates).alias("passage", "words"))
+    return files.filter(F.col("text").rlike(_GRANT)).select("path", "text", F.posexplode(candidates).alias("passage", "words")).select(
+        "path", F.when(F.col("words") == F.col("text"), F.lit(_WHOLE_FILE)).otherwise(F.col("passage")).alias("passage"), "words")
 
 
 def _tagged(files: DataFrame) -> DataFrame:
@@ -192,18 +197,21 @@ def _tagged(files: DataFrame) -> DataFrame:
 
 def find_notices(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
                  least_similarity: float = LEAST_SIMILARITY, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
-    """The licence that each file states itself, if any: `path`, `license`, `similarity`.
+    """The licence that each file states itself, if any: `path`, `license`, `similarity`, `is_text`.
 
     All of `text` is looked at, for one-line notices as well as for licence texts
     and headers (`texts`, by default all that the library has). The most similar
     counts, and of equally similar ones the first by name. Null and empty texts have none.
+    A file `is_text` if all of it is similar enough to a licence text, however long.
     """
+    n_texts = len(full_texts() if texts is None else texts)
     texts = full_texts() + HEADERS if texts is None else texts
-    found = (_most_similar(_notice_lines(files, notices, least_similarity), notices, least_similarity)
-             .unionByName(_most_similar(_licence_passages(files, texts, least_similarity), texts, least_similarity))
-             .unionByName(_tagged(files)))
-    return (found.groupBy("path").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
-            .select("path", "best.license", (-F.col("best.col1")).alias("similarity")))
+    is_text = (F.col("passage") == _WHOLE_FILE) & (F.col("template") < n_texts)
+    found = (_most_similar(_notice_lines(files, notices, least_similarity), notices, least_similarity).withColumn("is_text", F.lit(False))
+             .unionByName(_most_similar(_licence_passages(files, texts, least_similarity), texts, least_similarity).withColumn("is_text", is_text))
+             .drop("passage", "template").unionByName(_tagged(files).withColumn("is_text", F.lit(False))))
+    return (found.groupBy("path").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"), F.bool_or("is_text").alias("is_text"))
+            .select("path", "best.license", (-F.col("best.col1")).alias("similarity"), "is_text"))
 
 
 def _folder(path) -> F.Column:
@@ -217,11 +225,12 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
 
     Returns `path`, `license`, `similarity` (to its own notice) and
     `inherited_from`, the folder whose licence file decides; all null where
-    neither exists. A folder with several licence files takes the most similar
-    notice. Repeated paths count as one file; rows without a path are left out.
+    neither exists. Licence files are those named so and those that are a licence
+    text; a folder with several takes the most similar. Repeated paths count as one file; rows without a path are left out.
     """
     own = find_notices(files.filter("path is not null"), notices, least_similarity)
-    named = own.filter(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENCE_FILE))
+    named = own.filter(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENCE_FILE) | F.col("is_text"))
+    own = own.drop("is_text")
     folders = named.groupBy(_folder("path").alias("folder")).agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best")).select(
         "folder", F.col("best.license").alias("folder_license"))
     paths = files.filter("path is not null").select("path").distinct()

@@ -260,3 +260,22 @@ def test_frames_adverts_comments_and_teasers(spark):
     expected = {1: "Title\n\nstory", 2: "story", 3: "story", 4: "Title\n\nA long story", 5: "", 6: ""}
     assert found == [pair for pair in expected.items() for _ in range(2)]
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_leaks_do_not_depend_on_how_items_are_split(spark):
+    items = {i: f"{prose(100 + i, 15 + 5 * i)}. {prose(200 + i, 6)}" for i in range(12)}
+    rows = [(i, f"{prose(300 + i, 150)} {items[i % 12]} {prose(400 + i, 90)}") for i in range(30)] + [(30, None), (30, ""), (31, prose(9, 20_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1L as item_id", "0.5 as score")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = [sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in decontaminate.find_leaks(docs, benchmark, index_items=n).collect()) for n in (12, 3)]
+    assert found[0] == found[1] and {(i, i % 12) for i in range(30)} <= {r[:2] for r in found[0]}
+    assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_licence_text_of_any_name_and_length_is_passed_on(spark):
+    texts = dict(license_scan.full_texts())
+    rows = [("a/terms.txt", texts["GPL-3.0"]), ("a/b/x.py", "code"), ("c/notes.txt", "Released under the MIT License."), ("c/y.py", "code")]
+    files = spark.createDataFrame(rows + rows[:2], "path string, text string").selectExpr("*", "'x' as license", "1 as passage")
+    found = {r.path: (r.license, r.inherited_from) for r in license_scan.scan_licenses(files).collect()}
+    assert found == {"a/terms.txt": ("GPL-3.0", None), "a/b/x.py": ("GPL-3.0", "a"), "c/notes.txt": ("MIT", None), "c/y.py": (None, None)}
+    assert license_scan.scan_licenses(files.limit(0)).count() == 0
