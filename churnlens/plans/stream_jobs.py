@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.operators.seasonality import insight_context
 from churnlens.plans.inputs import lookup, scored, subscribers
 from churnlens.session import fresh_dir
+from churnlens.sources.tables import table_stream_path
 from churnlens.streaming import jobs as S
 from churnlens.streaming.common import read_batches
 
@@ -18,8 +19,8 @@ from churnlens.streaming.common import read_batches
 def run_stream_question_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "stream_question_prompts")
     context = insight_context(scored(spark, base_dir), lookup(spark, base_dir, "season_calendar"))
-    out = S.stream_question_prompts(spark, base_dir, context, f"{run}/out", f"{run}/checkpoint",
-                                    glob="advice_questions.parquet")
+    out = S.stream_question_prompts(spark, table_stream_path(base_dir, "advice_questions"), context, f"{run}/out",
+                                    f"{run}/checkpoint")
     return S.question_prompts_table(spark, out)
 
 

@@ -2,12 +2,16 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.advice import prompts as P
 from churnlens.advice import replies as RP
 from churnlens.operators.seasonality import insight_context
+from churnlens.plans import advice_jobs as AJ
+from churnlens.plans import stream_jobs as SJ
 from churnlens.plans.inputs import lookup, scored, subscribers
+from churnlens.schema import TABLE_SCHEMAS
 from churnlens.sources.tables import read_table
 from churnlens.streaming import jobs as S
 from churnlens.streaming.common import batch_paths, read_batches, write_batch
@@ -123,3 +127,17 @@ def test_replayed_batch_counts_once(spark):
     write_batch(spark.range(9, 10), root, 2)
     assert len(batch_paths(spark, root)) == 2
     assert sorted(r[0] for r in read_batches(spark, root).collect()) == list(range(10))
+
+
+@pytest.fixture(scope="module")
+def parts_dir(spark, odd_dir):
+    """The tables of a folder, each stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    for name in TABLE_SCHEMAS:
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_question_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
+    got, want = SJ.run_stream_question_prompts(spark, parts_dir), AJ.run_question_prompts(spark, odd_dir)
+    assert sorted(r[0] for r in got.select("question_id").collect()) == sorted(r[0] for r in want.select("question_id").collect())
