@@ -42,6 +42,6 @@ def run_stream_subscriber_upsert(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_stream_region_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "stream_region_risk")
-    snaps = S.stream_region_risk(spark, base_dir, subscribers(spark, base_dir), f"{run}/out", f"{run}/checkpoint",
-                                 glob="model_scores.parquet")
+    snaps = S.stream_region_risk(spark, table_stream_path(base_dir, "model_scores"), subscribers(spark, base_dir), f"{run}/out",
+                                 f"{run}/checkpoint")
     return S.region_risk_table(spark, snaps)

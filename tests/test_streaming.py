@@ -141,3 +141,10 @@ def parts_dir(spark, odd_dir):
 def test_question_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
     got, want = SJ.run_stream_question_prompts(spark, parts_dir), AJ.run_question_prompts(spark, odd_dir)
     assert sorted(r[0] for r in got.select("question_id").collect()) == sorted(r[0] for r in want.select("question_id").collect())
+
+
+def test_region_risk_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
+    got, want = SJ.run_stream_region_risk(spark, parts_dir), SJ.run_stream_region_risk(spark, odd_dir)
+    columns = ("name", "customer_count", "total_revenue_at_risk")
+    assert got.count() > 0
+    assert sorted(map(tuple, got.select(*columns).collect()), key=repr) == sorted(map(tuple, want.select(*columns).collect()), key=repr)
