@@ -26,8 +26,8 @@ def run_stream_question_prompts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_stream_reply_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "stream_reply_recommendations")
-    lines, _failed = S.stream_reply_recommendations(spark, base_dir, f"{run}/out", f"{run}/checkpoint",
-                                                    glob="advice_replies.parquet")
+    lines, _failed = S.stream_reply_recommendations(spark, table_stream_path(base_dir, "advice_replies"), f"{run}/out",
+                                                    f"{run}/checkpoint")
     return read_batches(spark, lines)
 
 

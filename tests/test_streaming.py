@@ -148,3 +148,9 @@ def test_region_risk_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
     columns = ("name", "customer_count", "total_revenue_at_risk")
     assert got.count() > 0
     assert sorted(map(tuple, got.select(*columns).collect()), key=repr) == sorted(map(tuple, want.select(*columns).collect()), key=repr)
+
+
+def test_reply_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
+    got, want = SJ.run_stream_reply_recommendations(spark, parts_dir), AJ.run_split_recommendations(spark, odd_dir)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
