@@ -33,8 +33,8 @@ def run_stream_reply_recommendations(spark: SparkSession, base_dir: str) -> Data
 
 def run_stream_subscriber_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "stream_subscriber_upsert")
-    table = S.stream_subscriber_upsert(spark, base_dir, f"{run}/subscribers", f"{run}/checkpoint",
-                                       glob="subscribers.parquet")
+    table = S.stream_subscriber_upsert(spark, table_stream_path(base_dir, "subscribers"), f"{run}/subscribers",
+                                       f"{run}/checkpoint")
     return S.current_subscribers(spark, table).select(
         "customer_id", "exported_at", "tenure_months", "monthly_arpu", "days_since_last_recharge",
         "total_revenue_ltv")

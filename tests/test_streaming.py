@@ -154,3 +154,9 @@ def test_reply_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
     got, want = SJ.run_stream_reply_recommendations(spark, parts_dir), AJ.run_split_recommendations(spark, odd_dir)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_subscriber_stream_reads_a_table_in_parts(spark, odd_dir, parts_dir):
+    got, want = SJ.run_stream_subscriber_upsert(spark, parts_dir), subscribers(spark, odd_dir)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
