@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnlens.llm import (
@@ -81,6 +82,15 @@ def test_quality_model_rejects_unlike_text(spark):
     assert len([i for i in kept if i < 1000]) >= 195 and not [i for i in kept if i >= 1000]
 
 
+def test_quality_model_counts_every_trusted_document(spark):
+    n, buckets = 44_000, quality.BUCKETS
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    model = quality.fit_quality_model(docs, docs.selectExpr("doc_id", "1 as quality", "0 as toxic"))
+    # All texts are one word, so its weight, the least of all, tells how many of them were counted as trusted text.
+    share = np.exp(model.weights.min()) * (n + 1) / (n + buckets)
+    assert round((share * buckets - 1) / (1 - share)) == docs.filter(F.xxhash64("doc_id") % 2 == 0).count() > 20_000
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     sets = {}
     for i, text in texts.items():
