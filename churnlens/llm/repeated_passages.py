@@ -36,6 +36,11 @@ def _anchors(part: TextSlice, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first[chosen], found[chosen]
 
 
+def _is_known(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is among the sorted known ones; the time it takes follows the values, not the known ones."""
+    return known.take(np.searchsorted(known, values), mode="clip") == values if len(known) else np.zeros(len(values), dtype=bool)
+
+
 def _by_bucket(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Where each bucket begins in sorted hashes; a bucket is a range of their highest bits."""
     edges = np.arange(1, n_buckets, dtype=np.uint64) << np.uint64(64 - (n_buckets.bit_length() - 1))
@@ -74,7 +79,7 @@ class _Block:
         """Per slice: first word, hash and document row of the windows that hold a shared anchor."""
         for part, words, row in self.slices():
             first, found = _anchors(part, words)
-            at = first[np.isin(found, shared)]
+            at = first[_is_known(found, shared)]
             near = np.zeros(len(words) + 1, dtype=np.int64)
             np.add.at(near, np.maximum(at - (WINDOW - ANCHOR), 0), 1)
             np.subtract.at(near, at + 1, 1)
@@ -130,7 +135,7 @@ def _answer_anchors(table: pa.Table) -> pa.Table:
     asked = [unpack(x, "<u4") for x in table.column("asked").to_pylist()]
     values = np.sort(np.concatenate(asked))
     shared = np.unique(values[1:][values[1:] == values[:-1]])
-    reply = [np.packbits(np.isin(x, shared, assume_unique=False)).tobytes() for x in asked]
+    reply = [np.packbits(_is_known(x, shared)).tobytes() for x in asked]
     return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "reply": pa.array(reply, pa.binary())})
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from churnlens.llm import byte_bpe, phrases, repeated_lines, repeated_passages, token_alignment
+from churnlens.llm.blocks import pack
 from churnlens.llm.textscan import scan_texts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -210,3 +212,17 @@ def test_patterned_words_are_told_apart(spark, patterned):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
     assert {r.doc_id: bytes(r.decoded).decode() for r in decoded.collect()} == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_anchors_of_many_blocks_are_answered_in_linear_time():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 32, 200_000, dtype=np.uint32)
+    asked = [np.sort(rng.choice(pool, 600)) for _ in range(600)]
+    table = pa.table({"block": range(600), "bucket": [0] * 600, "asked": pa.array([pack(x) for x in asked], pa.binary())})
+    start = time.process_time()
+    replies = repeated_passages._answer_anchors(table).column("reply").to_pylist()
+    assert time.process_time() - start < 5  # marking each block against all shared anchors anew takes over 20 s
+    times = Counter(np.concatenate(asked).tolist())
+    for own, reply in list(zip(asked, replies))[::50]:
+        marks = np.unpackbits(np.frombuffer(reply, dtype=np.uint8), count=len(own))
+        assert marks.tolist() == [int(times[x] > 1) for x in own.tolist()]
