@@ -2,8 +2,10 @@
 
 import pytest
 
+from churnlens.operators.history import subscriber_history
 from churnlens.plans import report_jobs as J
 from churnlens.plans import rule_jobs as RJ
+from churnlens.sources.tables import read_table
 
 # Plan nodes that run Python on the executors, or scan rows made in Python. A checkpointed table
 # also scans as ExistingRDD, so only jobs without checkpoints are listed below.
@@ -110,3 +112,9 @@ def test_window_detector_sees_the_bounded_global_rank(spark, small_dir):
         J.run_top_regions(spark, small_dir).explain()
     # The rank over the ten top regions is the one global window, above the bounded top-k.
     assert len(_unpartitioned_windows(buffer.getvalue())) == 1
+
+
+def test_history_shuffles_whole_rows_once(spark, small_dir):
+    text = _plan(subscriber_history(read_table(spark, small_dir, "subscribers")))
+    tree = text[:text.index("\n\n")]
+    assert tree.count("Exchange") == 1
