update_summary_cube: match the two exports once per update

Symptom: an update shuffled 726 MB and read 772 MB back for 0.08 GB of input.
Evidence: the older and the newer export were each shuffled twice in full, once to find the old and once to find the new values of changed subscribers, after the newer one had already been shuffled to find each subscriber's latest row.
Fix: the exports are laid side by side while the newer one is still partitioned by subscriber, and written; changed rows and the figures to store are read from that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 737 s, shuffle 6.76 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 3263 -> 2896 s, shuffle 40.91 -> 24.64 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 11.23 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 826 -> 802 s, shuffle 6.76 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -63,13 +63,17 @@ def merge_changes(cube: DataFrame, before: DataFrame, after: DataFrame) -> DataF
     return _added_up(cube.unionByName(_entries(before, -1)).unionByName(_entries(after)))
 
 
-def changed_rows(older: DataFrame, newer: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
-    """The rows of two exports (one row per key) that differ: as they were, and as they are.
+def side_by_side(older: DataFrame, newer: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The rows of two exports (one row per key) by key: `was` and `now`, null where an export lacks the key."""
+    columns = [c for c in newer.columns if c != key]
+    return older.select(key, F.struct(*columns).alias("was")).join(newer.select(key, F.struct(*columns).alias("now")), key, "full")
+
+
+def changed_rows(both: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
+    """The rows of two exports laid side by side that differ: as they were, and as they are.
 
     A key in only one export is on that side only.
     """
-    columns = [c for c in newer.columns if c != key]
-    both = older.select(key, F.struct(*columns).alias("was")).join(newer.select(key, F.struct(*columns).alias("now")), key, "full")
     differ = both.filter(~F.col("was").eqNullSafe(F.col("now")))
     return tuple(differ.filter(F.col(side).isNotNull()).select(key, f"{side}.*") for side in ("was", "now"))
 

@@ -40,14 +40,15 @@ def update_cube(subscribers: DataFrame, scores: DataFrame, root: str) -> DataFra
     """Bring the recorded cube up to date with a newer export; only subscribers that differ are added up.
 
     The scores must be those that the recorded cube was built with. Taking in an
-    export again changes nothing.
+    export again changes nothing. Both exports are written side by side, so that
+    they are matched once for all that is read from them.
     """
     spark = subscribers.sparkSession
     version = spark.read.parquet(f"{root}/log").agg(F.max_by("path", "recorded_at")).first()[0]
-    figures = written_once(subscribers.select(*FIGURES), "figures")
-    before, after = CU.changed_rows(spark.read.parquet(f"{version}/figures"), figures)
+    both = written_once(CU.side_by_side(spark.read.parquet(f"{version}/figures"), subscribers.select(*FIGURES)), "figures")
+    before, after = CU.changed_rows(both)
     cube = CU.merge_changes(spark.read.parquet(f"{version}/cube"), _scored_figures(before, scores), _scored_figures(after, scores))
-    return _record(cube, figures, root)
+    return _record(cube, both.filter(F.col("now").isNotNull()).select("customer_id", "now.*"), root)
 
 
 def _record(cube: DataFrame, figures: DataFrame, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from churnlens.operators import cube as CU
 from churnlens.operators import reports as R
 from churnlens.operators import seasonality as SE
 from churnlens.operators.scored import join_scores
-from churnlens.plans.cube_jobs import build_cube, update_cube
+from churnlens.plans import cube_jobs
+from churnlens.plans.cube_jobs import FIGURES, build_cube, update_cube
 from churnlens.plans.inputs import lookup, scored, scores, subscribers
 from churnlens.session import fresh_dir
 from tests.conftest import assert_same_rows, duck_views
@@ -64,3 +65,26 @@ def test_updated_cube_equals_a_rebuilt_one(spark, small_dir):
     assert_same_rows(update_cube(newer, delivered, root).collect(), rebuilt)
     assert_same_rows(update_cube(older, delivered, root).collect(), first)
     assert len(first) != len(rebuilt)
+
+
+def test_update_with_missing_ids_and_figures_or_without_rows(spark, small_dir):
+    subs, delivered = subscribers(spark, small_dir).checkpoint(), scores(spark, small_dir).checkpoint()
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(10))
+    without = lambda *parts: subs.select(*(c if c == "customer_id" or c not in FIGURES else F.when(~part.isin(*parts), F.col(c)).alias(c) for c in subs.columns))
+    older = without(1, 2)  # subscribers whose figures are all missing, before, after or both
+    newer = without(2, 3).withColumn("customer_id", F.when(part != 4, F.col("customer_id")))
+    root = fresh_dir(spark, "cube-test")
+    first = build_cube(older, delivered, root).collect()
+    assert_same_rows(update_cube(newer, delivered, root).collect(), CU.summary_cube(join_scores(newer, delivered)).collect())
+    assert update_cube(subs.limit(0), delivered, root).collect() == []
+    assert_same_rows(update_cube(older, delivered, root).collect(), first)
+
+
+def test_an_update_matches_the_two_exports_once(spark, small_dir, monkeypatch):
+    subs, delivered = subscribers(spark, small_dir), scores(spark, small_dir).checkpoint()
+    root = fresh_dir(spark, "cube-test")
+    build_cube(subs, delivered, root)
+    monkeypatch.setattr(cube_jobs, "_record", lambda cube, figures, _: (cube, figures))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in update_cube(subs, delivered, root)]
+    assert [plan.count("Join") for plan in plans] == [2, 0]  # the old and the new rows of changed subscribers, each with their scores
+    assert "Exchange" not in plans[1]
