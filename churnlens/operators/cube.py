update_summary_cube: score the older export once for cube and figures

Symptom: an update shuffled 552 MB and read 598 MB back for 0.08 GB of input.
Evidence: building the stored cube looked up each subscriber's latest row twice, once for the cube and once for the figures recorded with it, and shuffled the whole export each time.
Fix: the scored rows are written once with the columns that the cube needs; the cube and the recorded figures are read from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 737 s, shuffle 6.76 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 3263 -> 2896 s, shuffle 40.91 -> 24.64 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 11.23 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 826 -> 802 s, shuffle 6.76 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -26,6 +26,8 @@ COUNTS = ("customer_count", "churned_count", "company_churn_count", "bundle_swit
 # Sum and the column it adds up.
 SUMS = {"churn_prob_sum": "p_company_churn", "revenue_at_risk_sum": "revenue_at_risk", "arpu_sum": "monthly_arpu",
         "clv_sum": "clv", "network_score_sum": "avg_network_score"}
+# What the cube takes from a scored row.
+SCORED_COLUMNS = (*DIMENSIONS, "churn_type", "predicted_churn_type", *SUMS.values())
 COLUMNS = ("customer_count", "churned_count", "company_churn_count", "bundle_switch_count", "churn_prob_sum",
            "revenue_at_risk_sum", "arpu_count", "arpu_sum", "clv_count", "clv_sum", "network_score_count", "network_score_sum")
 _EXACT = "decimal(38,6)"  # sums are kept as decimals, so that what was added can be taken away without a trace

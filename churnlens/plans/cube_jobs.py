@@ -31,9 +31,12 @@ def _scored_figures(figures: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def build_cube(subscribers: DataFrame, scores: DataFrame, root: str) -> DataFrame:
-    """Build the cube of an export (one row per subscriber) and record it under root."""
-    figures = subscribers.select(*FIGURES)
-    return _record(CU.summary_cube(_scored_figures(figures, scores)), figures, root)
+    """Build the cube of an export (one row per subscriber) and record it under root.
+
+    The scored rows are written first: the cube and the figures recorded with it are both read from them.
+    """
+    rows = written_once(_scored_figures(subscribers.select(*FIGURES), scores).select("customer_id", *CU.SCORED_COLUMNS), "scored")
+    return _record(CU.summary_cube(rows), rows.select(*FIGURES), root)
 
 
 def update_cube(subscribers: DataFrame, scores: DataFrame, root: str) -> DataFrame:

@@ -80,6 +80,13 @@ def test_update_with_missing_ids_and_figures_or_without_rows(spark, small_dir):
     assert_same_rows(update_cube(older, delivered, root).collect(), first)
 
 
+def test_cube_and_recorded_figures_come_from_rows_scored_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(cube_jobs, "_record", lambda cube, figures, _: (cube, figures))
+    built = build_cube(subscribers(spark, small_dir), scores(spark, small_dir), fresh_dir(spark, "cube-test"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in built]
+    assert [plan.count("Exchange") for plan in plans] == [1, 0]  # only the totals are shuffled
+
+
 def test_an_update_matches_the_two_exports_once(spark, small_dir, monkeypatch):
     subs, delivered = subscribers(spark, small_dir), scores(spark, small_dir).checkpoint()
     root = fresh_dir(spark, "cube-test")
